@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schema import CLEAN_SCHEMA, MART_SCHEMA, STAGING_SCHEMA
 
@@ -84,7 +85,7 @@ class LayerStore:
         """The layer table with its fixed columns, in order."""
         _, schema, part = LAYERS[layer]
         if layer == "stg":
-            full = schema.add("event_date", "date")
+            full = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
             df = self.spark.read.schema(full).parquet(self.path(layer))
         else:
             df = self.spark.read.schema(schema).parquet(self.path(layer))
