@@ -12,6 +12,8 @@ defaults of one example daily run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ MANUAL_BOUNDS = ("2024-03-10T00:00:00+00:00", "2024-03-13T00:00:00+00:00")
 # Range the change comparison and the corrected clean load cover (UTC).
 SYNC_RANGE = ("2024-01-01 00:00:00", "2024-07-01 00:00:00")
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
     configure(spark)
@@ -235,24 +239,40 @@ def load_clean_corrected_job(spark: SparkSession, folder: str, date_range=SYNC_R
 
 
 def scheduled_run_job(spark: SparkSession, folder: str, logical_date: str = LOGICAL_DATE,
-                      run_ts: str = RUN_TIME) -> DataFrame:
-    """One scheduled daily run (staging, clean, mart); returns the mart."""
+                      run_ts: str = RUN_TIME, fail_on_error: bool = False) -> DataFrame:
+    """One scheduled daily run (staging, clean, mart); returns the mart as
+    stored after the run.
+
+    A step that fails after its retries stops the later ones; with
+    ``fail_on_error`` the run then raises, otherwise the step outcomes are
+    logged and the mart is returned as the run left it.
+    """
     t = _inputs(spark, folder)
     store = _store(spark, t, "scheduled-run")
     windows = inc.auto_windows(t.sheet_files, store.read("stg"), logical_date)
-    Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
+    outcome = Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
+    _finish(outcome, "scheduled run", fail_on_error)
     return store.read("dm")
 
 
+def _finish(outcome, label: str, fail_on_error: bool) -> None:
+    for name, status, attempts, error in outcome.steps:
+        log.info("%s: %s %s after %d attempt(s)%s", label, name, status, attempts,
+                 f": {error}" if error else "")
+    if fail_on_error:
+        outcome.raise_if_failed()
+
+
 def manual_range_run_job(spark: SparkSession, folder: str, bounds=MANUAL_BOUNDS,
-                         run_ts: str = RUN_TIME) -> DataFrame:
+                         run_ts: str = RUN_TIME, fail_on_error: bool = False) -> DataFrame:
     """A manual reload of one event-time range for all sources; the bounds
     are validated before anything is written.  Returns the mart."""
     t = _inputs(spark, folder)
     lo, hi = parse_bounds(spark, *bounds)
     store = _store(spark, t, "manual-run")
     windows = inc.fixed_windows(t.sheet_files, lo, hi)
-    Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
+    outcome = Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
+    _finish(outcome, "manual run", fail_on_error)
     return store.read("dm")
 
 

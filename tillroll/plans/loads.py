@@ -172,6 +172,9 @@ class StepReport:
     rejected_files: list = field(default_factory=list)
 
 
+STEP_RETRIES = 2
+
+
 class Pipeline:
     """Runs the three loads in place on a ``LayerStore``.
 
@@ -268,22 +271,72 @@ class Pipeline:
         return StepReport(touched=list(touched or []))
 
     # one run ---------------------------------------------------------------
-    def run(self, files: DataFrame, rows: DataFrame, windows: DataFrame, run_ts) -> list[StepReport]:
-        """Staging, clean and mart loads in order; a failing step raises and
-        stops the later ones."""
-        stg = self.load_staging(rows, windows, run_ts)
+    def run(self, files: DataFrame, rows: DataFrame, windows: DataFrame, run_ts,
+            retries: int = STEP_RETRIES) -> RunOutcome:
+        """Staging, clean and mart loads in order.
+
+        Each step is retried ``retries`` times; a step that still fails stops
+        the later ones.  Every step commits its table before the next starts,
+        so a stopped run leaves the earlier layers loaded, as a scheduler
+        would find them.
+        """
+        outcome = RunOutcome()
+        stg = outcome.attempt("load_staging", lambda: self.load_staging(rows, windows, run_ts), retries)
+        if stg is None:
+            return outcome
         if self.corrected:
             spans = [(m["window_from"], m["window_to"]) for m in stg.metrics
                      if m["window_from"] is not None and m["window_from"] < m["window_to"]]
-            touched: set = set()
-            for lo, hi in spans:
-                ods = self.load_clean(lo, hi)
-                touched.update(ods.touched)
-            mart = self.build_mart(run_ts, sorted(touched))
-            return [stg, StepReport(touched=sorted(touched)), mart]
-        ods = self.load_clean()
-        mart = self.build_mart(run_ts)
-        return [stg, ods, mart]
+
+            def clean_all() -> StepReport:
+                touched: set = set()
+                for lo, hi in spans:
+                    touched.update(self.load_clean(lo, hi).touched)
+                return StepReport(touched=sorted(touched))
+
+            ods = outcome.attempt("load_clean", clean_all, retries)
+            if ods is None:
+                return outcome
+            outcome.attempt("build_mart", lambda: self.build_mart(run_ts, ods.touched), retries)
+            return outcome
+        if outcome.attempt("load_clean", self.load_clean, retries) is None:
+            return outcome
+        outcome.attempt("build_mart", lambda: self.build_mart(run_ts), retries)
+        return outcome
+
+
+@dataclass
+class RunOutcome:
+    """Per-step status of one run: ``steps`` holds (name, status, attempts,
+    error) and ``reports`` the successful steps' reports by name."""
+
+    steps: list = field(default_factory=list)
+    reports: dict = field(default_factory=dict)
+
+    @property
+    def ok(self) -> bool:
+        return all(s[1] == "ok" for s in self.steps)
+
+    def attempt(self, name: str, step, retries: int):
+        """Run ``step`` up to ``1 + retries`` times; record and return its
+        report, or ``None`` when every attempt failed."""
+        error = None
+        for n in range(1 + retries):
+            try:
+                report = step()
+            except Exception as exc:  # a failed Spark job surfaces as any exception type
+                error = exc
+                continue
+            self.steps.append((name, "ok", n + 1, None))
+            self.reports[name] = report
+            return report
+        self.steps.append((name, "failed", 1 + retries, f"{type(error).__name__}: {str(error)[:300]}"))
+        return None
+
+    def raise_if_failed(self) -> None:
+        for name, status, _, error in self.steps:
+            if status != "ok":
+                raise RuntimeError(f"step {name} failed: {error}")
 
 
 def windows_for_files(files: DataFrame, windows_per_source: DataFrame) -> DataFrame:
