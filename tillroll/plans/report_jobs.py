@@ -211,7 +211,7 @@ TOP_PRODUCTS_PER_MONTH_SQL = """
 SELECT month, rank, coffee_name, units, revenue_rub FROM (
   SELECT month, coffee_name, units, revenue_rub,
          ROW_NUMBER() OVER (PARTITION BY month ORDER BY units DESC, revenue_rub DESC,
-                            coffee_name COLLATE binary ASC)::INTEGER AS rank
+                            coffee_name ASC)::INTEGER AS rank
   FROM (SELECT strftime(sale_date, '%Y-%m') AS month, coffee_name, COUNT(*)::BIGINT AS units,
                SUM(revenue_rub)::DECIMAL(12,2) AS revenue_rub
         FROM clean_sales GROUP BY 1, 2))
