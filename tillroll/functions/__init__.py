@@ -21,6 +21,7 @@ from tillroll.functions.fingerprint import (
     fingerprint,
     float_text,
     timestamp_text,
+    with_float_text,
 )
 
 __all__ = [
@@ -42,4 +43,5 @@ __all__ = [
     "parse_integer_text",
     "parse_timestamp_text",
     "timestamp_text",
+    "with_float_text",
 ]

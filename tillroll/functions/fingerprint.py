@@ -20,7 +20,7 @@ repr without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The twelve typed fields in the order they are hashed (ascending by name).
@@ -64,19 +64,23 @@ def _significant(text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(allz, "^0+", ""), "0+$", ""))
 
 
-def _repr_from_decimal(text: Column, shift: Column) -> Column:
-    """Render ``text * 10**shift`` the way Python prints a float.
-
-    Plain notation for decimal exponents -4..15, scientific otherwise.
-    """
+def _decimal_parts(text: Column, shift: Column) -> tuple[Column, Column]:
+    """Significant digits and decimal exponent of ``text * 10**shift``."""
     whole, frac = _split(text)
     all_digits = F.concat(whole, frac)
     stripped = F.regexp_replace(all_digits, "^0+", "")
     leading = F.length(all_digits) - F.length(stripped)
     exp10 = F.length(whole) - 1 - leading + shift
     sig = F.regexp_replace(stripped, "0+$", "")
-    n = F.length(sig)
+    return sig, exp10
+
 
+def _render(present: Column, sig: Column, exp10: Column) -> Column:
+    """Python's float text from significant digits and a decimal exponent.
+
+    Plain notation for decimal exponents -4..15, scientific otherwise.
+    """
+    n = F.length(sig)
     int_len = exp10 + 1
     positive = F.concat(
         F.rpad(sig.substr(F.lit(1), int_len), int_len, "0"),
@@ -92,7 +96,7 @@ def _repr_from_decimal(text: Column, shift: Column) -> Column:
         F.lpad(F.abs(exp10).cast("string"), 2, "0"),
     )
     return (
-        F.when(text.isNull(), F.lit(None).cast("string"))
+        F.when(~present, F.lit(None).cast("string"))
         .when(n == 0, F.lit("0.0"))
         .when((exp10 >= 0) & (exp10 < 16), positive)
         .when((exp10 < 0) & (exp10 >= -4), negative)
@@ -100,6 +104,41 @@ def _repr_from_decimal(text: Column, shift: Column) -> Column:
     )
 
 
+def _repr_from_decimal(text: Column, shift: Column) -> Column:
+    """Render ``text * 10**shift`` the way Python prints a float."""
+    sig, exp10 = _decimal_parts(text, shift)
+    return _render(text.isNotNull(), sig, exp10)
+
+
+def _source_digits(digits: Column, value: Column) -> tuple[Column, Column]:
+    """The digit text and shift the float text is read from: the cell's own
+    digits when a double keeps them exactly, else the double's Java text."""
+    java = value.cast("string")
+    mantissa = F.regexp_extract(java, r"^([0-9.]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(java, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    exact = _significant(digits) <= _EXACT_DIGITS
+    return (
+        F.when(exact, digits).otherwise(mantissa),
+        F.when(exact, F.lit(0)).otherwise(exponent),
+    )
+
+
+def with_float_text(df: DataFrame, digits: str, value: str, name: str) -> DataFrame:
+    """``df`` plus column ``name``, ``float_text`` of the ``digits`` and
+    ``value`` columns, computed in steps.
+
+    Each step's columns are used several times by the next, so the
+    optimizer keeps the steps apart instead of inlining (and repeating)
+    the digit arithmetic; the generated code stays small enough to compile.
+    """
+    src, shift = _source_digits(F.col(digits), F.col(value))
+    step = df.withColumns({"_ft_src": src, "_ft_shift": shift})
+    sig, exp10 = _decimal_parts(F.col("_ft_src"), F.col("_ft_shift"))
+    step = step.withColumns({"_ft_sig": sig, "_ft_exp10": exp10})
+    step = step.withColumn(name, _render(F.col("_ft_src").isNotNull(), F.col("_ft_sig"), F.col("_ft_exp10")))
+    return step.drop("_ft_src", "_ft_shift", "_ft_sig", "_ft_exp10")
+
+
 def timestamp_text(ts: Column) -> Column:
     """Python's ``str`` of a UTC datetime (session time zone must be UTC)."""
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))

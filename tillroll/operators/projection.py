@@ -16,13 +16,13 @@ from tillroll.functions import (
     clean_nulls,
     field_texts,
     fingerprint,
-    float_text,
     money_cents,
     money_digits_text,
     money_value,
     parse_date_text,
     parse_integer_text,
     parse_timestamp_text,
+    with_float_text,
 )
 from tillroll.schema import EXPECTED_HEADER, PAYMENT_TYPES, TYPED_FIELDS
 
@@ -88,9 +88,7 @@ def type_cells(
         amounts.append(money_value(digits).alias("revenue_value"))
     typed = parsed.select(*keep, *[c for c in TYPED_FIELDS if c != "revenue_rub"], "_money_digits", *amounts)
     if with_hash:
-        typed = typed.withColumn(
-            "_revenue_text", float_text(digits, F.col("revenue_value"))
-        )
+        typed = with_float_text(typed, "_money_digits", "revenue_value", "_revenue_text")
         texts = field_texts(
             **{c: F.col(c) for c in TYPED_FIELDS if c != "revenue_rub"},
             revenue_text=F.col("_revenue_text"),

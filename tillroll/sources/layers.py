@@ -140,7 +140,13 @@ class LayerStore:
         copy = self._staged_copy(layer, content)
         key = F.to_date("sale_datetime") if part == "event_date" else F.col(part)
         present = {r[0] for r in copy.select(key.alias("k")).distinct().collect()}
-        if set(touched) - present:
+        emptied = sorted(set(touched) - present)
+        if emptied:
+            # Only a partition that holds rows now must go; partition pruning
+            # makes this a listing of the emptied dates, not a table scan.
+            stored = self.read(layer).where(key.isin(emptied)).select(key.alias("k")).distinct().collect()
+            emptied = [r[0] for r in stored]
+        if emptied:
             untouched = self.read(layer).where(~key.isin(list(touched)))
             self.replace_all(layer, untouched.unionByName(copy))
             return

@@ -26,14 +26,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread round-robin over the cluster's cores when its scan
+    yields fewer partitions than that.
+
+    A small workbook table can sit in one Parquet row group and so be one
+    task, while typing each cell is the heaviest per-row work of the loads.
+    A large table already scans as many splits and is left as it is, with
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Inputs:
-    """Lazy access to the input tables of one folder: ``Inputs(spark, f).sheet_rows``."""
+    """Lazy access to the input tables of one folder: ``Inputs(spark, f).sheet_rows``
+    (workbook rows are spread over the cores, see ``spread``)."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "sheet_rows":
+            return spread(read_table(self.spark, self.folder, name))
         if name in INPUT_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
