@@ -37,9 +37,18 @@ LAYERS = {
 
 
 def _physical(layer: str, df: DataFrame) -> DataFrame:
-    """Add the derived partition column a layer stores."""
+    """Add the derived partition column a layer stores, and ask adaptive
+    execution to rebalance the rows by partition value before the write.
+
+    Rebalancing groups each date's rows into few tasks (few files per
+    partition instead of one per task and date) while splitting a date too
+    large for one task, so a hot day does not become one straggler.
+    """
     if layer == "stg":
-        return df.withColumn("event_date", F.to_date("sale_datetime"))
+        df = df.withColumn("event_date", F.to_date("sale_datetime"))
+    _, _, part = LAYERS[layer]
+    if part is not None:
+        df = df.hint("rebalance", part)
     return df
 
 
@@ -81,24 +90,29 @@ class LayerStore:
             self._write(layer, content, mode="errorifexists")
 
     # ------------------------------------------------------------ reads
-    def read(self, layer: str) -> DataFrame:
-        """The layer table with its fixed columns, in order."""
+    def _read_stored(self, layer: str) -> DataFrame:
+        """The layer table as stored, partition column included."""
         _, schema, part = LAYERS[layer]
         if layer == "stg":
-            full = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
-            df = self.spark.read.schema(full).parquet(self.path(layer))
-        else:
-            df = self.spark.read.schema(schema).parquet(self.path(layer))
-        return df.select(*[f.name for f in schema.fields])
+            schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.path(layer))
+
+    def read(self, layer: str) -> DataFrame:
+        """The layer table with its fixed columns, in order."""
+        _, schema, _ = LAYERS[layer]
+        return self._read_stored(layer).select(*[f.name for f in schema.fields])
 
     def read_partitions(self, layer: str, values: list) -> DataFrame:
-        """Only the given partitions of a layer (pruned at the scan)."""
-        _, _, part = LAYERS[layer]
-        df = self.read(layer)
+        """Only the given partitions of a layer, pruned at the scan (the
+        filter is on the stored partition column, so only those folders are
+        listed and read)."""
+        _, schema, part = LAYERS[layer]
         if part is None:
-            return df
-        key = F.to_date("sale_datetime") if part == "event_date" else F.col(part)
-        return df.where(key.isin(values)) if values else df.limit(0)
+            return self.read(layer)
+        if not values:
+            return self.read(layer).limit(0)
+        stored = self._read_stored(layer).where(F.col(part).isin(values))
+        return stored.select(*[f.name for f in schema.fields])
 
     # ----------------------------------------------------------- writes
     def _write(self, layer: str, df: DataFrame, mode: str) -> None:
@@ -144,10 +158,10 @@ class LayerStore:
         if emptied:
             # Only a partition that holds rows now must go; partition pruning
             # makes this a listing of the emptied dates, not a table scan.
-            stored = self.read(layer).where(key.isin(emptied)).select(key.alias("k")).distinct().collect()
+            stored = self._read_stored(layer).where(F.col(part).isin(emptied)).select(part).distinct().collect()
             emptied = [r[0] for r in stored]
         if emptied:
-            untouched = self.read(layer).where(~key.isin(list(touched)))
+            untouched = self._read_stored(layer).where(~F.col(part).isin(list(touched))).select(*copy.columns)
             self.replace_all(layer, untouched.unionByName(copy))
             return
         self._write(layer, copy, mode="overwrite")
