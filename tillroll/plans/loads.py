@@ -245,10 +245,11 @@ class Pipeline:
             has_null = any(r[0] is None for r in dates)
             part = self.store.read_partitions("ods", touched)
             content = new_clean(part, delta, first_id)
-        content = guard_rules(content, clean_rules())
         if has_null:
-            # A NULL sale date cannot be stored; evaluating the guard raises.
-            content.write.format("noop").mode("overwrite").save()
+            # A promoted row without a sale date cannot be stored: the step
+            # fails before writing, as the guard would on that row.
+            raise ValueError("constraint violated: clean_sales.sale_date:not_null")
+        content = guard_rules(content, clean_rules())
         self.store.replace_partitions("ods", content, touched)
         report.touched = touched
         return report
