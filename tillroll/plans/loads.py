@@ -9,7 +9,7 @@ incremental pipeline, which feeds them only the touched partitions.
 Profiles:
 
 ``as_coded``
-    Reproduces the original loader, defects included: whole-second sales are
+    Keeps the legacy loader's behaviour, defects included: whole-second sales are
     dropped, the clean upsert is keyed by content hash (an edited sale is
     added beside its old version), and the mart aggregates only new clean
     rows yet replaces whole days.
