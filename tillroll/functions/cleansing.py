@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a cell: every Unicode White_Space
 # character plus the four information separators U+001C..U+001F.
-_EDGE = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-_EDGE_PATTERN = rf"\A{_EDGE}+|{_EDGE}+\z"
+EDGE_CHARACTERS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Texts that mean "no value", compared after lower-casing.
 MISSING_WORDS = ["", "null", "none", "nan"]
@@ -45,8 +48,10 @@ def _col(c: Column | str) -> Column:
 
 def clean_nulls(c: Column | str) -> Column:
     """Trim Unicode white space; empty, null, none and nan (any case) -> NULL."""
-    trimmed = F.regexp_replace(_col(c).cast("string"), _EDGE_PATTERN, "")
-    return F.when(~F.lower(trimmed).isin(MISSING_WORDS), trimmed)
+    trimmed = F.btrim(_col(c).cast("string"), F.lit(EDGE_CHARACTERS))
+    # Only short texts can be a missing word; longer ones skip lower-casing.
+    short = F.length(trimmed) <= max(len(w) for w in MISSING_WORDS)
+    return F.when(~short | ~F.lower(trimmed).isin(MISSING_WORDS), trimmed)
 
 
 def _parse_timestamp(text: Column, pattern: str, fmt: str) -> Column:
