@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.ball_tree import top_inner_products
+from tillroll.llm.bpe_automaton import tokenise
 from tillroll.llm.exact_dedup import duplicate_groups
 from tillroll.llm.length_buckets import pack_by_length
+from tillroll.llm.license_scan import scan_licences
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.site_lines import drop_site_lines
 from tillroll.sources.tables import read_table
@@ -21,6 +26,12 @@ def site_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_site_lines(read_table(spark, sf_dir, "pages"))
 
 
+def top_products_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches among all vectors for every fiftieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
 def exact_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of equal texts of every document."""
     return duplicate_groups(read_table(spark, sf_dir, "documents"))
@@ -29,3 +40,19 @@ def exact_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near duplicates of every document."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def tokenise_job(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and decoded text.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return tokenise(read_table(spark, sf_dir, "documents"), file.read(), keep_ids=False)
+
+
+def licence_scan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return scan_licences(read_table(spark, sf_dir, "documents"))
