@@ -51,6 +51,22 @@ def repeated_cells(hashes: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _flagged(rows: DataFrame, bits_per_row: int, max_filter_bits: int) -> DataFrame:
+    """``rows`` with ``may_repeat``: whether another row may have the same ``text``."""
+    rows = rows.withColumn("hashed", F.xxhash64("text"))
+    wanted = min(max_filter_bits, max(1, rows.count()) * bits_per_row)
+    blocks = 1 << max(0, (wanted // BLOCK_BITS)).bit_length()
+    repeated = settled(repeated_cells(rows.select("hashed"), blocks), "repeat-filter")
+    # At most max_filter_bits * 2 / 8 bytes reach each executor.
+    tested = rows.withColumn("block", F.pmod("hashed", F.lit(blocks))).join(
+        F.broadcast(repeated), "block", "left"
+    )
+    return tested.withColumn(
+        "may_repeat",
+        _is_set(F.col("bitmap"), _cell(F.col("hashed"), 0)) & _is_set(F.col("bitmap"), _cell(F.col("hashed"), 1)),
+    ).drop("block", "bitmap", "hashed")
+
+
 def duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -67,25 +83,13 @@ def duplicate_groups(
     its group has an id.  Other columns are ignored; an empty table gives an
     empty result.
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    ).withColumn("hashed", F.xxhash64("text"))
-    wanted = min(max_filter_bits, max(1, docs.count()) * bits_per_row)
-    blocks = 1 << max(0, (wanted // BLOCK_BITS)).bit_length()
-    repeated = settled(repeated_cells(rows.select("hashed"), blocks), "repeat-filter")
-
-    # At most max_filter_bits * 2 / 8 bytes reach each executor.
-    tested = rows.withColumn("block", F.pmod("hashed", F.lit(blocks))).join(
-        F.broadcast(repeated), "block", "left"
-    )
-    may_repeat = _is_set(F.col("bitmap"), _cell(F.col("hashed"), 0)) & _is_set(
-        F.col("bitmap"), _cell(F.col("hashed"), 1)
-    )
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    tested = _flagged(rows, bits_per_row, max_filter_bits)
     digest = F.sha2(F.col("text"), 256).alias("text_sha256")
-    single = tested.filter(~may_repeat).select(
+    single = tested.filter("NOT may_repeat").select(
         F.col("id"), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), digest
     )
-    candidates = settled(tested.filter(may_repeat).select("id", digest), "repeat-candidates")
+    candidates = settled(tested.filter("may_repeat").select("id", digest), "repeat-candidates")
     groups = settled(
         candidates.groupBy("text_sha256").agg(
             F.max("id").alias("keep_id"), F.count("*").alias("group_size")
@@ -102,3 +106,33 @@ def duplicate_groups(
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )
+
+
+def without_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bits_per_row: int = 16,
+    max_filter_bits: int = 1 << 29,
+) -> DataFrame:
+    """The rows of ``docs``, one for each text: that with the largest id.
+
+    All columns stay.  Of rows that share id and text, or copies without an
+    id, one stays.  Only rows that may have a copy are shuffled.
+    """
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct("*").alias("whole")
+    )
+    tested = _flagged(rows, bits_per_row, max_filter_bits)
+    candidates = settled(
+        tested.filter("may_repeat").select(
+            F.sha2("text", 256).alias("digest"), "id", F.monotonically_increasing_id().alias("place"), "whole"
+        ),
+        "repeat-candidates",
+    )
+    # Places are unique, so the join below deals even a huge group evenly.
+    first = candidates.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("first")).select("first.place")
+    return (
+        tested.filter("NOT may_repeat").select("whole.*")
+        .unionByName(candidates.join(first, "place", "left_semi").select("whole.*"))
+    )

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.ball_tree import top_inner_products
 from tillroll.llm.bpe_automaton import tokenise
+from tillroll.llm.context_mixing import score_texts
 from tillroll.llm.exact_dedup import duplicate_groups
 from tillroll.llm.length_buckets import pack_by_length
 from tillroll.llm.license_scan import scan_licences
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.site_lines import drop_site_lines
+from tillroll.llm.toxicity import score_toxicity, train_toxicity
+from tillroll.llm.url_filter import judge_urls
 from tillroll.sources.tables import read_table
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of a document's id leaves ``fold`` when divided by ``folds``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def length_buckets_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A batch of similar lengths for every document."""
     return pack_by_length(read_table(spark, sf_dir, "documents"))
@@ -56,3 +65,22 @@ def tokenise_job(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 def licence_scan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return scan_licences(read_table(spark, sf_dir, "documents"))
+
+
+def url_filter_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow or block every page's address."""
+    return judge_urls(read_table(spark, sf_dir, "pages"))
+
+
+def toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learned on four of five folds."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(5, 0)
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def text_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log probability of every document, learned on six of seven folds."""
+    return score_texts(read_table(spark, sf_dir, "documents"), held_out=_in_fold(7, 2))
