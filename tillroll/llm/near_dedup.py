@@ -10,7 +10,8 @@ values, only those with a longer prefix stay neighbours.  The depth thus follows
 each region, and the candidates grow with the documents, never with the square
 of a group.
 
-Every candidate pair is confirmed on the full shingle sets.  The links then join
+The last byte of each MinHash value tells how alike two candidates are; those
+that are clearly far apart go.  The others are confirmed on the full shingle sets.  The links then join
 into components, written to shared storage after every round.
 """
 
@@ -83,11 +84,13 @@ def signature(shingles: np.ndarray) -> bytes:
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = [shingle_set(x) for x in batch["text"].to_pylist()]
+        signatures = [signature(x) if len(x) else None for x in sets]
         yield pa.RecordBatch.from_pydict({
             "id": batch["id"],
             "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
             "set_hash": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
-            "signature": pa.array([signature(x) if len(x) else None for x in sets], pa.binary()),
+            "signature": pa.array(signatures, pa.binary()),
+            "short": pa.array([x and x[3::4] for x in signatures], pa.binary()),
         })
 
 
@@ -148,6 +151,34 @@ def _compare(similarity: float):
     return compared
 
 
+def _plausible(least: int):
+    """Pairs that agree in at least ``least`` of their short MinHash values."""
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (
+                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for name in ("x", "y")
+            )
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
+
+    return compared
+
+
+def plausible_pairs(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` without those whose MinHash values agree far too seldom.
+
+    Pairs count as near from a similarity of ``2 * similarity - 1`` on (see
+    ``all_links``).  The limit lies a third below the agreement expected there,
+    over three standard deviations; for a pair to be linked it is over nine.
+    """
+    short = classes.select("id", "short")
+    least = int(TREES * DEPTH * max(0.0, 2 * similarity - 1) * 2 / 3)
+    return (
+        pairs.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b")
+        .select("a", "b", "x", "y").mapInArrow(_plausible(least), "a long, b long")
+    )
+
+
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)`` of neighbours in any tree, from rows ``(id, signature)``."""
     size = 4 * DEPTH
@@ -248,14 +279,14 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = settled(
-        texts.mapInArrow(_sketch, "id long, n_shingles long, set_hash binary, signature binary"), "sketches"
+        texts.mapInArrow(_sketch, "id long, n_shingles long, set_hash binary, signature binary, short binary"), "sketches"
     )
     named = sketches.filter("id IS NOT NULL AND set_hash IS NOT NULL")
     classes = settled(named.groupBy("set_hash").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
     stand_ins = settled(
-        named.select("id", "signature").join(classes.select("id"), "id", "left_semi"), "stand-ins"
+        named.select("id", "signature", "short").join(classes.select("id"), "id", "left_semi"), "stand-ins"
     )
-    pairs = settled(candidate_pairs(stand_ins), "candidates")
+    pairs = settled(plausible_pairs(candidate_pairs(stand_ins), stand_ins, similarity), "candidates")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = settled(
