@@ -15,56 +15,18 @@ unique rows into the shuffle and changes no result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bloom import block_count, maybe_held, repeated_cells
 from tillroll.llm.stages import settled
 
-BLOCK_BITS = 32768  # the width of the bitmaps that bitmap_construct_agg builds
-
-
-def _cell(hashed: Column, part: int) -> Column:
-    """One of two 15-bit cell numbers taken from the upper half of a hash."""
-    return F.shiftrightunsigned(hashed, 34 + 15 * part).bitwiseAND(BLOCK_BITS - 1)
-
-
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    """Whether ``cell`` is set in a bitmap; false where there is no bitmap."""
-    byte = F.conv(F.hex(F.substring(bitmap, (cell / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return F.coalesce(F.getbit(byte.cast("long"), (cell % 8).cast("int")) == 1, F.lit(False))
-
-
-def repeated_cells(hashes: DataFrame, blocks: int) -> DataFrame:
-    """The filter of possibly repeated hashes: one row ``(block, bitmap)`` for
-    each block with a cell that at least two rows hit.
-
-    ``hashes`` has a long column ``hashed``.  Hits are counted before the
-    shuffle, so a text with many copies stays one row a task.
-    """
-    hits = hashes.select(
-        F.pmod("hashed", F.lit(blocks)).alias("block"),
-        F.explode(F.array(_cell(F.col("hashed"), 0), _cell(F.col("hashed"), 1))).alias("cell"),
-    )
-    return (
-        hits.groupBy("block", "cell").count().filter("count > 1")
-        .groupBy("block").agg(F.bitmap_construct_agg("cell").alias("bitmap"))
-    )
-
-
 def _flagged(rows: DataFrame, bits_per_row: int, max_filter_bits: int) -> DataFrame:
     """``rows`` with ``may_repeat``: whether another row may have the same ``text``."""
     rows = rows.withColumn("hashed", F.xxhash64("text"))
-    wanted = min(max_filter_bits, max(1, rows.count()) * bits_per_row)
-    blocks = 1 << max(0, (wanted // BLOCK_BITS)).bit_length()
+    blocks = block_count(rows.count(), bits_per_row, max_filter_bits)
     repeated = settled(repeated_cells(rows.select("hashed"), blocks), "repeat-filter")
-    # At most max_filter_bits * 2 / 8 bytes reach each executor.
-    tested = rows.withColumn("block", F.pmod("hashed", F.lit(blocks))).join(
-        F.broadcast(repeated), "block", "left"
-    )
-    return tested.withColumn(
-        "may_repeat",
-        _is_set(F.col("bitmap"), _cell(F.col("hashed"), 0)) & _is_set(F.col("bitmap"), _cell(F.col("hashed"), 1)),
-    ).drop("block", "bitmap", "hashed")
+    return maybe_held(rows, "hashed", blocks, repeated, "may_repeat").drop("hashed")
 
 
 def duplicate_groups(

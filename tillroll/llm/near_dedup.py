@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bloom import among
 from tillroll.llm.stages import settled, slices
 
 TREES = 16
@@ -128,54 +129,54 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
 
 
-def _compare(similarity: float):
-    """Pairs on their full sets: ``linked`` if they are similar enough, and gone
-    if they are too far apart to share a partner (see ``all_links``)."""
+def _linked(similarity: float):
+    """The pairs whose full sets are similar enough."""
     percent = round(100 * similarity)
-    shared = 2 * percent - 100
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            near, linked = [], []
+            linked = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 union = len(np.union1d(x, y))
-                both = len(x) + len(y) - union
-                near.append(100 * both >= shared * union)
-                linked.append(100 * both >= percent * union)
-            yield (
-                batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
-                .filter(pa.array(near, pa.bool_()))
-            )
+                linked.append(100 * (len(x) + len(y) - union) >= percent * union)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return compared
 
 
-def _plausible(least: int):
-    """Pairs that agree in at least ``least`` of their short MinHash values."""
+def _sorted_out(near: int, linkable: int):
+    """Pairs that agree in at least ``near`` of their short MinHash values, and
+    whether they agree in at least ``linkable``."""
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (
                 np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for name in ("x", "y")
             )
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
+            alike = (x == y).sum(axis=1)
+            yield (
+                batch.select(["a", "b"]).append_column("linkable", pa.array(alike >= linkable))
+                .filter(pa.array(alike >= near))
+            )
 
     return compared
 
 
-def plausible_pairs(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` without those whose MinHash values agree far too seldom.
+def plausible_pairs(pairs: DataFrame, short: DataFrame, similarity: float) -> DataFrame:
+    """Rows ``(a, b, linkable)``: ``pairs`` without those that are clearly far apart.
 
-    Pairs count as near from a similarity of ``2 * similarity - 1`` on (see
-    ``all_links``).  The limit lies a third below the agreement expected there,
-    over three standard deviations; for a pair to be linked it is over nine.
+    A pair counts as near from a similarity of about ``2 * similarity - 1`` on
+    (see ``linked_components``).  Pairs that agree in five standard deviations
+    fewer values than a linked pair would on average are not ``linkable``.
     """
-    short = classes.select("id", "short")
-    least = int(TREES * DEPTH * max(0.0, 2 * similarity - 1) * 2 / 3)
+    values = TREES * DEPTH
+    expected = values * similarity
+    linkable = int(expected - 5 * (expected * (1 - similarity)) ** 0.5)
+    near = min(linkable, int(values * max(0.0, 2 * similarity - 1) * 0.8))
     return (
         pairs.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b")
-        .select("a", "b", "x", "y").mapInArrow(_plausible(least), "a long, b long")
+        .select("a", "b", "x", "y").mapInArrow(_sorted_out(near, linkable), "a long, b long, linkable boolean")
     )
 
 
@@ -190,45 +191,54 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
 
 
-def all_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links ``(a, b)`` from candidates and the documents' full sets.
+def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Rows ``(id, component)`` from candidate pairs, confirmed on full sets.
 
     Many edited copies of one text can be unlike each other, though each is
     linked with the original, and then hide it from some of them in every
     tree.  Jaccard distance is a metric, so two partners of one document have
-    at most twice the linking distance.  Pairs within that distance are
-    therefore followed: each document is also compared with the best-linked
-    partner of the other, until a round finds no more links.
+    at most twice the linking distance.  Near pairs between different
+    components are therefore followed: each document is also compared with the
+    best-linked partner of the other, until a round finds no more links.
     """
 
-    def compare(fresh: DataFrame) -> DataFrame:
-        full = fresh.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        found = full.select("a", "b", "x", "y").mapInArrow(_compare(similarity), "a long, b long, linked boolean")
-        return settled(found, "compared")
+    def confirmed(wanted: DataFrame) -> DataFrame:
+        needed = wanted.select(F.explode(F.array("a", "b")).alias("id"))
+        sets = settled(among(texts, "id", needed).mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets")
+        full = wanted.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        return settled(full.select("a", "b", "x", "y").mapInArrow(_linked(similarity), "a long, b long"), "linked")
 
-    tested, compared = pairs, compare(pairs)
-    links, near = compared.filter("linked"), compared.filter("NOT linked")
-    near = near.select("a", "b").union(near.select("b", "a")).toDF("id", "other")
+    def plausible(found: DataFrame) -> DataFrame:
+        return settled(plausible_pairs(found, short, similarity), "plausible")
+
+    known = plausible(pairs)
+    tested = known.select("a", "b")
+    near = tested.union(known.select("b", "a")).toDF("id", "other")
+    links = confirmed(known.filter("linkable").select("a", "b"))
     while True:
+        components = connected(links)
+        own, others = components.withColumnRenamed("component", "own"), components.toDF("other", "theirs")
+        near = settled(
+            near.join(own, "id", "left").join(others, "other")
+            .filter("NOT own <=> theirs").select("id", "other"),
+            "near",
+        )
         ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
-        degrees = ends.groupBy("id").count()
-        partners = settled(
-            ends.join(degrees.withColumnRenamed("id", "other"), "other")
-            .groupBy("id").agg(F.max_by("other", F.struct("count", "other")).alias("partner")),
-            "partners",
+        degrees = ends.groupBy("id").count().withColumnRenamed("id", "other")
+        partners = ends.join(degrees, "other").groupBy("id").agg(
+            F.max_by("other", F.struct("count", "other")).alias("partner")
         )
-        fresh = (
-            near.join(partners.toDF("other", "theirs"), "other").join(partners, "id", "left")
-            .filter("NOT theirs <=> partner AND theirs <> id")
-            .select(F.least("id", "theirs").alias("a"), F.greatest("id", "theirs").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti")
+        fresh = settled(
+            near.join(partners.withColumnRenamed("id", "other"), "other").filter("partner <> id")
+            .select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+            .distinct().join(tested, ["a", "b"], "left_anti"),
+            "followed",
         )
-        fresh = settled(fresh, "followed")
         if fresh.isEmpty():
-            return links
-        found = compare(fresh).filter("linked")
+            return components
+        found = confirmed(plausible(fresh).filter("linkable").select("a", "b"))
         if found.isEmpty():
-            return links
+            return components
         links, tested = links.union(found), tested.union(fresh)
 
 
@@ -286,13 +296,8 @@ def near_duplicates(
     stand_ins = settled(
         named.select("id", "signature", "short").join(classes.select("id"), "id", "left_semi"), "stand-ins"
     )
-    pairs = settled(plausible_pairs(candidate_pairs(stand_ins), stand_ins, similarity), "candidates")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = settled(
-        texts.join(needed, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets"
-    )
-    components = connected(all_links(pairs, sets, similarity))
+    pairs = settled(candidate_pairs(stand_ins), "candidates")
+    components = linked_components(pairs, stand_ins.select("id", "short"), texts, similarity)
     groups = settled(
         classes.join(components, "id", "left")
         .select("set_hash", F.coalesce("component", "id").alias("component_id"), "id", "copies")
