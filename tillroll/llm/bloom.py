@@ -60,7 +60,8 @@ def among(
 ) -> DataFrame:
     """The ``rows`` whose ``key`` may be in ``wanted``, without a shuffle of ``rows``.
 
-    None of the wanted rows is missing; a few others may be among them.
+    ``wanted`` names each key once.  None of the wanted rows is missing; a few
+    others may be among them.
     """
     blocks = block_count(wanted.count(), bits_per_row, max_filter_bits)
     cells = settled(repeated_cells(wanted.select(F.xxhash64(key).alias("hashed")), blocks, 1), "wanted-filter")

@@ -11,8 +11,9 @@ each region, and the candidates grow with the documents, never with the square
 of a group.
 
 The last byte of each MinHash value tells how alike two candidates are; those
-that are clearly far apart go.  The others are confirmed on the full shingle sets.  The links then join
-into components, written to shared storage after every round.
+that are clearly far apart go.  The others are confirmed on the full shingle
+sets.  The links then join into components, written to shared storage after
+every round.
 """
 
 from __future__ import annotations
@@ -203,7 +204,7 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
     """
 
     def confirmed(wanted: DataFrame) -> DataFrame:
-        needed = wanted.select(F.explode(F.array("a", "b")).alias("id"))
+        needed = wanted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = settled(among(texts, "id", needed).mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets")
         full = wanted.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         return settled(full.select("a", "b", "x", "y").mapInArrow(_linked(similarity), "a long, b long"), "linked")
