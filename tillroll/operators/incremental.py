@@ -8,7 +8,7 @@ Per-source marks stay DataFrames joined on ``src_name``: one row per source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.projection import (
@@ -58,6 +58,15 @@ def current_files(files: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Each source's current workbook if its header is not valid: such a
+    source loads nothing."""
+    latest = files.groupBy("src_name").agg(
+        F.max(F.struct("landed_at", "file_id", header_ok().alias("ok"))).alias("_f")
+    )
+    return latest.where(~F.col("_f.ok")).select("src_name", F.col("_f.file_id").alias("file_id"))
+
+
 def latest_snapshot(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of every source's current workbook."""
     current = current_files(files)
@@ -334,7 +343,3 @@ def file_ingest_report(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_bad_time_corrected").cast("bigint"), zero).alias("n_bad_time_corrected"),
         F.coalesce((F.col("n_rows") - F.col("_distinct")).cast("bigint"), zero).alias("n_repeats"),
     )
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -93,14 +93,6 @@ def guard_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     return df.where(check)
 
 
-def raise_on_violations(df: DataFrame, rules: list[tuple[str, Column]]) -> None:
-    """Count violations per rule and raise, naming rules and counts."""
-    bad = [(r["rule"], r["violations"]) for r in rule_violations(df, rules).collect() if r["violations"]]
-    if bad:
-        detail = ", ".join(f"{rule}: {n}" for rule, n in bad)
-        raise ValueError(f"constraint violations: {detail}")
-
-
 # Unique keys of the layers: (name, table, columns).
 UNIQUE_KEYS = [
     ("stg_id", "staged", ["id"]),

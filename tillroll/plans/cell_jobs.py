@@ -32,7 +32,7 @@ from tillroll.operators.projection import (
     type_cells,
     typed_projection as type_rows,
 )
-from tillroll.operators.reports import date_hour_mismatch as mismatched_rows
+from tillroll.operators.reports import date_hour_mismatch as mismatched_rows, duplicate_content_report
 from tillroll.schema import EXPECTED_HEADER
 from tillroll.session import configure
 from tillroll.sources.tables import Inputs
@@ -168,12 +168,7 @@ def date_hour_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_content_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints repeated within one file, with their first sheet row."""
     rows = _inputs(spark, folder).sheet_rows
-    hashed = type_cells(rows, ROW_KEY, with_hash=True)
-    return (
-        hashed.groupBy("file_id", "row_hash")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("sheet_row").alias("first_sheet_row"))
-        .where(F.col("n_rows") >= 2)
-    )
+    return duplicate_content_report(type_cells(rows, ROW_KEY, with_hash=True))
 
 
 def file_ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,6 @@ from tillroll.operators.keyed import (
     absent_rows,
     assign_ids,
     max_id,
-    range_replace,
     upsert_by_date,
     upsert_by_hash,
 )
@@ -34,19 +33,19 @@ from tillroll.operators.quality import (
     staging_rules,
 )
 from tillroll.plans.loads import (
+    REPORT_SCHEMA,
     Pipeline,
+    RunOutcome,
     clean_delta_rows,
     load_metrics,
     mart_rows,
-    new_clean_corrected,
     new_mart,
     new_mart_corrected,
-    staging_batch,
 )
-from tillroll.schema import CLEAN_COLUMNS, STAGING_COLUMNS
+from tillroll.schema import STAGING_COLUMNS
 from tillroll.session import configure, run_folder
 from tillroll.sources.layers import LayerStore
-from tillroll.sources.tables import Inputs
+from tillroll.sources.tables import Inputs, write_table
 
 LOGICAL_DATE = "2024-07-04 00:00:00"
 RUN_TIME = "2024-07-05 00:00:00"
@@ -65,10 +64,12 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder)
 
 
-def _store(spark: SparkSession, t: Inputs, label: str) -> LayerStore:
-    """A new layer store holding copies of the given layer tables."""
+def _store(spark: SparkSession, t: Inputs, label: str, layers: tuple[str, ...] = ("stg", "ods", "dm")) -> LayerStore:
+    """A new layer store holding copies of the ``layers`` that a job works on."""
     store = LayerStore(spark, run_folder(spark, label))
-    store.bootstrap({"stg": t.staged_sales, "ods": t.clean_sales, "dm": t.mart_days})
+    tables = {"stg": "staged_sales", "ods": "clean_sales", "dm": "mart_days"}
+    for layer in layers:
+        store.create(layer, getattr(t, tables[layer]))
     return store
 
 
@@ -98,6 +99,8 @@ def range_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each manual request selects from the workbook visible to it."""
     t = _inputs(spark, folder)
     resolved = inc.run_request_validation(t.run_requests, t.staged_sales)
+    for run in resolved.where(F.col("mode") == "error").select("run_id").toLocalIterator():
+        log.error("run %s selects nothing: its date range is not readable", run["run_id"])
     return inc.range_backfill(resolved, t.sheet_files, t.sheet_rows)
 
 
@@ -138,21 +141,15 @@ def _new_ids(df: DataFrame, staged: DataFrame) -> DataFrame:
     return assign_ids(df, max_id(staged))
 
 
-def _staging_result(spark: SparkSession, content: DataFrame, label: str) -> DataFrame:
-    store = LayerStore(spark, run_folder(spark, label))
-    store.bootstrap({"stg": guard_rules(content, staging_rules())})
-    return store.read("stg")
-
-
 def range_replace_job(spark: SparkSession, folder: str, window=REPLACE_WINDOW,
                       run_ts: str = RUN_TIME) -> DataFrame:
     """Staging with one event-time window of every source replaced by the
     window's rows of its current workbook (repeats kept)."""
     t = _inputs(spark, folder)
+    store = _store(spark, t, "range-replace", ("stg",))
     windows = inc.fixed_windows(t.sheet_files, *window)
-    batch = _new_ids(staging_batch(t.sheet_rows, windows, run_ts), t.staged_sales)
-    content = range_replace(t.staged_sales, batch.select(*STAGING_COLUMNS), windows)
-    return _staging_result(spark, content, "range-replace")
+    Pipeline(spark, store).load_staging(t.sheet_rows, windows, run_ts, t.sheet_files, dedupe=False)
+    return store.read("stg")
 
 
 def insert_if_absent_job(spark: SparkSession, folder: str, run_ts: str = RUN_TIME) -> DataFrame:
@@ -162,8 +159,7 @@ def insert_if_absent_job(spark: SparkSession, folder: str, run_ts: str = RUN_TIM
     valid = t.sheet_files.where(inc.header_ok()).select("file_id", "src_name")
     typed = type_cells(t.sheet_rows.join(valid, "file_id"), ["src_name"], with_hash=True)
     batch = typed.where(F.col("sale_datetime").isNotNull()).withColumn("load_date", ts_lit(run_ts))
-    store = LayerStore(spark, run_folder(spark, "insert-if-absent"))
-    store.bootstrap({"stg": t.staged_sales})
+    store = _store(spark, t, "insert-if-absent", ("stg",))
     current = store.read("stg")
     fresh = _new_ids(absent_rows(current, batch, ["src_name", "sale_datetime", "row_hash"]), current)
     store.append("stg", guard_rules(fresh.select(*STAGING_COLUMNS), staging_rules()))
@@ -176,7 +172,7 @@ def upsert_by_hash_job(spark: SparkSession, folder: str) -> DataFrame:
     delta = clean_delta_rows(t.staged_sales)
     content = guard_rules(upsert_by_hash(t.clean_sales, delta), clean_rules())
     store = LayerStore(spark, run_folder(spark, "upsert-by-hash"))
-    store.bootstrap({"ods": content})
+    store.create("ods", content)
     return store.read("ods")
 
 
@@ -189,7 +185,7 @@ def upsert_by_date_job(spark: SparkSession, folder: str, run_ts: str = RUN_TIME)
 
 def _mart_result(spark: SparkSession, content: DataFrame, label: str) -> DataFrame:
     store = LayerStore(spark, run_folder(spark, label))
-    store.bootstrap({"dm": content})
+    store.create("dm", content)
     return store.read("dm")
 
 
@@ -214,16 +210,18 @@ def load_staging_job(spark: SparkSession, folder: str, logical_date: str = LOGIC
                      run_ts: str = RUN_TIME) -> DataFrame:
     """Scheduled staging load of each source's current valid workbook."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "load-staging")
+    store = _store(spark, t, "load-staging", ("stg",))
     windows = inc.auto_windows(t.sheet_files, store.read("stg"), logical_date)
-    Pipeline(spark, store).load_staging(t.sheet_rows, windows, run_ts)
+    outcome = Pipeline(spark, store).load_staging(t.sheet_rows, windows, run_ts, t.sheet_files)
+    for source in outcome.metrics:
+        log.info("staging: %s", source)
     return store.read("stg")
 
 
 def load_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean load as coded: staged rows past the mark, upserted by hash."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "load-clean")
+    store = _store(spark, t, "load-clean", ("stg", "ods"))
     Pipeline(spark, store).load_clean()
     return store.read("ods")
 
@@ -231,49 +229,67 @@ def load_clean_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_clean_corrected_job(spark: SparkSession, folder: str, date_range=SYNC_RANGE) -> DataFrame:
     """Corrected clean load: the range made equal to the passing staged rows."""
     t = _inputs(spark, folder)
-    content = new_clean_corrected(t.clean_sales, t.staged_sales, *date_range,
-                                  first_id=max_id(t.clean_sales) + 1)
-    store = LayerStore(spark, run_folder(spark, "load-clean-corrected"))
-    store.bootstrap({"ods": guard_rules(content.select(*CLEAN_COLUMNS), clean_rules())})
+    store = _store(spark, t, "load-clean-corrected", ("stg", "ods"))
+    Pipeline(spark, store, "corrected").load_clean([date_range])
     return store.read("ods")
 
 
-def scheduled_run_job(spark: SparkSession, folder: str, logical_date: str = LOGICAL_DATE,
-                      run_ts: str = RUN_TIME, fail_on_error: bool = False) -> DataFrame:
-    """One scheduled daily run (staging, clean, mart); returns the mart as
-    stored after the run.
+def scheduled_run(spark: SparkSession, folder: str, logical_date: str = LOGICAL_DATE,
+                  run_ts: str = RUN_TIME) -> tuple[LayerStore, RunOutcome]:
+    """One scheduled daily run (staging, clean, mart): the layers as it left
+    them and its outcome.
 
-    A step that fails after its retries stops the later ones; with
-    ``fail_on_error`` the run then raises, otherwise the step outcomes are
-    logged and the mart is returned as the run left it.
+    A step that fails after its retries stops the later ones.  Call the
+    outcome's ``raise_if_failed`` unless a failed run is acceptable.  The
+    run's report is stored beside the layers in either case.
     """
     t = _inputs(spark, folder)
     store = _store(spark, t, "scheduled-run")
     windows = inc.auto_windows(t.sheet_files, store.read("stg"), logical_date)
-    outcome = Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
-    _finish(outcome, "scheduled run", fail_on_error)
-    return store.read("dm")
+    return store, _reported(spark, store, Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts))
 
 
-def _finish(outcome, label: str, fail_on_error: bool) -> None:
-    for name, status, attempts, error in outcome.steps:
-        log.info("%s: %s %s after %d attempt(s)%s", label, name, status, attempts,
-                 f": {error}" if error else "")
-    if fail_on_error:
-        outcome.raise_if_failed()
-
-
-def manual_range_run_job(spark: SparkSession, folder: str, bounds=MANUAL_BOUNDS,
-                         run_ts: str = RUN_TIME, fail_on_error: bool = False) -> DataFrame:
-    """A manual reload of one event-time range for all sources; the bounds
-    are validated before anything is written.  Returns the mart."""
+def manual_range_run(spark: SparkSession, folder: str, bounds=MANUAL_BOUNDS,
+                     run_ts: str = RUN_TIME) -> tuple[LayerStore, RunOutcome]:
+    """A manual reload of one event-time range for all sources, with the same
+    results as ``scheduled_run``; the bounds are validated before anything is
+    written."""
     t = _inputs(spark, folder)
     lo, hi = parse_bounds(spark, *bounds)
     store = _store(spark, t, "manual-run")
     windows = inc.fixed_windows(t.sheet_files, lo, hi)
-    outcome = Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts)
-    _finish(outcome, "manual run", fail_on_error)
-    return store.read("dm")
+    return store, _reported(spark, store, Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts))
+
+
+def _reported(spark: SparkSession, store: LayerStore, outcome: RunOutcome) -> RunOutcome:
+    """Store the run's report and log its steps, failed ones as errors."""
+    write_table(outcome.report(spark), report_path(store))
+    for name, status, attempts, error in outcome.steps:
+        level = logging.INFO if status == "ok" else logging.ERROR
+        log.log(level, "%s %s after %d attempt(s): %s", name, status, attempts, error or "no error")
+    return outcome
+
+
+def report_path(store: LayerStore) -> str:
+    """Where the report of a run over ``store`` lies."""
+    return f"{store.root}/run_report"
+
+
+def scheduled_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart that the scheduled run leaves, also after a failed step."""
+    return scheduled_run(spark, folder)[0].read("dm")
+
+
+def scheduled_run_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled run's report: what each source loaded or why it did not,
+    and whether the clean and mart steps were done."""
+    store, _ = scheduled_run(spark, folder)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_path(store))
+
+
+def manual_range_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart that the manual reload leaves, also after a failed step."""
+    return manual_range_run(spark, folder)[0].read("dm")
 
 
 def parse_bounds(spark: SparkSession, date_from: str, date_to: str):

@@ -21,21 +21,21 @@ Profiles:
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import mart_measures
 from tillroll.operators.incremental import (
-    current_files,
+    header_ok,
     latest_per_hash,
+    rejected_files,
     scalar_mark,
     window_rows,
 )
 from tillroll.operators.keyed import (
-    absent_rows,
     max_id,
     range_replace,
     sync_range,
@@ -50,8 +50,8 @@ from tillroll.operators.projection import (
     type_cells,
 )
 from tillroll.operators.quality import clean_rules, guard_rules, mart_rules, staging_rules
-from tillroll.schema import CLEAN_COLUMNS, EPOCH_MARK, MART_COLUMNS, STAGING_COLUMNS
-from tillroll.sources.layers import LayerStore, dates_between
+from tillroll.schema import EPOCH_MARK, MART_COLUMNS, STAGING_COLUMNS
+from tillroll.sources.layers import LayerStore
 
 STAGING_KEY = ["src_name", "sale_datetime", "row_hash"]
 PROFILES = ("as_coded", "corrected")
@@ -70,16 +70,6 @@ def staging_batch(rows: DataFrame, windows: DataFrame, run_ts, *, corrected: boo
     )
 
 
-def new_staging(staged: DataFrame, batch: DataFrame, windows: DataFrame, first_id: int,
-                *, dedupe: bool = True) -> DataFrame:
-    """Staging after replacing each window: the source's rows inside it are
-    removed and the batch added (once per key when ``dedupe``)."""
-    kept = range_replace(staged, staged.limit(0), windows)
-    adds = absent_rows(kept, batch, STAGING_KEY) if dedupe else batch
-    adds = adds.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
-    return kept.unionByName(adds.select(*STAGING_COLUMNS))
-
-
 def load_metrics(rows: DataFrame, staged: DataFrame, windows: DataFrame) -> DataFrame:
     """Per loaded source: its window and the deleted, loaded and skipped counts.
 
@@ -123,14 +113,6 @@ def new_clean(clean: DataFrame, delta: DataFrame, first_id: int) -> DataFrame:
     return upsert_by_hash(clean, delta, first_new_id=first_id)
 
 
-def new_clean_corrected(clean: DataFrame, staged: DataFrame, date_from, date_to, first_id: int) -> DataFrame:
-    """Corrected: the clean rows of the range become exactly the staged rows
-    of the range that pass the rules (one per hash)."""
-    lo, hi = ts_lit(date_from), ts_lit(date_to)
-    staged_rows = clean_delta_rows(staged.where(in_range(F.col("sale_datetime"), lo, hi)))
-    return sync_range(clean, staged_rows, lo, hi, first_new_id=first_id)
-
-
 # --------------------------------------------------------------------- mart
 
 def mart_rows(sales: DataFrame, run_ts) -> DataFrame:
@@ -163,16 +145,41 @@ def new_mart_corrected(mart: DataFrame, clean: DataFrame, run_ts, touched: DataF
 
 # ----------------------------------------------------------------- pipeline
 
+class ConstraintError(ValueError):
+    """Rows that a layer cannot hold; ``violations`` counts them."""
+
+    def __init__(self, rule: str, violations: int):
+        super().__init__(f"constraint violated: {rule} ({violations} rows)")
+        self.violations = violations
+
+
 @dataclass
 class StepReport:
-    """What one load did: per-source metrics, touched partitions and dates."""
+    """What one load did: a row of counts per source (staging) or the number
+    of ``loaded`` rows or days, and the dates that changed."""
 
     metrics: list = field(default_factory=list)
     touched: list = field(default_factory=list)
-    rejected_files: list = field(default_factory=list)
+    loaded: int = 0
 
 
 STEP_RETRIES = 2
+WINDOW_SCHEMA = "src_name string, file_id bigint, window_from timestamp, window_to timestamp"
+REPORT_SCHEMA = (
+    "step string, src_name string, status string, window_from timestamp, window_to timestamp, "
+    "deleted bigint, loaded bigint, skipped bigint, violations bigint"
+)
+
+
+def merged_spans(spans: list[tuple]) -> list[tuple]:
+    """Half-open spans joined where they overlap or meet, in order; empty ones go."""
+    out: list[tuple] = []
+    for lo, hi in sorted(s for s in spans if None not in s and s[0] < s[1]):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
 
 
 class Pipeline:
@@ -193,83 +200,124 @@ class Pipeline:
     def corrected(self) -> bool:
         return self.profile == "corrected"
 
+    def _fixed(self, windows: DataFrame) -> DataFrame:
+        """``windows`` (one row per source) as values, so that they stay the
+        same while the table that they came from changes."""
+        columns = [c.split()[0] for c in WINDOW_SCHEMA.split(", ")]
+        return self.spark.createDataFrame(windows.select(*columns).collect(), WINDOW_SCHEMA)
+
     # staging -----------------------------------------------------------
-    def load_staging(self, rows: DataFrame, windows: DataFrame, run_ts) -> StepReport:
+    def load_staging(self, rows: DataFrame, windows: DataFrame, run_ts, files: DataFrame | None = None,
+                     *, dedupe: bool = True) -> StepReport:
         """Replace each window of staging with the window's workbook rows.
 
         ``windows`` has (src_name, file_id, window_from, window_to), one row
-        per source to load.
+        per source to load.  With ``files``, the landed workbooks, the load
+        raises before any change if one that ``windows`` names has a bad
+        header, and the report also lists the sources whose current workbook
+        was rejected.  ``dedupe`` loads rows with the same key once.
+
+        Only partitions that lose rows are rewritten; all other new rows are
+        appended.
         """
-        w_rows = windows.select("src_name", "file_id", "window_from", "window_to").collect()
-        report = StepReport()
-        touched: set = set()
-        for r in w_rows:
-            touched.update(dates_between(r["window_from"], r["window_to"]))
-        touched_list = sorted(touched)
-        windows = windows.select("src_name", "file_id", "window_from", "window_to")
-        staged_part = self.store.read_partitions("stg", touched_list)
-        report.metrics = [m.asDict() for m in load_metrics(rows, staged_part, windows).collect()]
-        if not touched_list:
-            return report
-        batch = staging_batch(rows, windows, run_ts, corrected=self.corrected)
-        first_id = max_id(self.store.read("stg")) + 1
-        content = guard_rules(new_staging(staged_part, batch, windows, first_id), staging_rules())
-        self.store.replace_partitions("stg", content, touched_list)
-        report.touched = touched_list
-        return report
+        windows = self._fixed(windows)
+        if files is not None:
+            bad = files.where(~header_ok()).join(windows, "file_id", "left_semi").select("file_id").limit(10).collect()
+            if bad:
+                raise ValueError(f"unexpected header in workbook {sorted(r[0] for r in bad)}")
+        spans = merged_spans([(w["window_from"], w["window_to"]) for w in windows.collect()])
+        staged = self.store.read("stg")
+        first_id = max_id(staged) + 1
+        day = F.to_date("sale_datetime")
+        inside = in_range(F.col("sale_datetime"), F.col("window_from"), F.col("window_to"))
+        held = self.store.read_between("stg", spans[0][0], spans[-1][1]) if spans else staged.limit(0)
+        lost = (
+            held.select("src_name", "sale_datetime").join(windows, "src_name").where(inside)
+            .groupBy("src_name", day.alias("day")).agg(F.count("*").alias("n"))
+        )
+        typed = staging_batch(rows, windows, run_ts, corrected=self.corrected)
+        typed = typed.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id()).select(*STAGING_COLUMNS)
+        with (
+            self.store.scratch(guard_rules(typed, staging_rules()), "batch") as batch,
+            self.store.scratch(lost, "lost") as lost,
+        ):
+            metrics = self._staging_counts(rows, windows, batch, lost)
+            adds = batch.dropDuplicates(STAGING_KEY) if dedupe else batch
+            days = sorted(r[0] for r in lost.select("day").distinct().collect())
+            if days:
+                content = range_replace(self.store.read_partitions("stg", days), adds.where(day.isin(days)), windows)
+                self.store.replace_partitions("stg", content, days)
+            self.store.append("stg", adds.where(~day.isin(days)))
+        if files is not None:
+            metrics += [{"src_name": r["src_name"], "status": "rejected"} for r in rejected_files(files).collect()]
+        return StepReport(metrics=metrics, touched=days)
+
+    def _staging_counts(self, rows: DataFrame, windows: DataFrame, batch: DataFrame, lost: DataFrame) -> list[dict]:
+        """Per source the window and the deleted, loaded and skipped rows."""
+        total = rows.select("file_id").join(windows, "file_id").groupBy("src_name").agg(F.count("*").alias("total"))
+        loaded = batch.groupBy("src_name").agg(F.count("*").alias("loaded"))
+        deleted = lost.groupBy("src_name").agg(F.sum("n").alias("deleted"))
+        counted = windows.join(total, "src_name", "left").join(loaded, "src_name", "left").join(deleted, "src_name", "left")
+        counted = counted.na.fill(0, ["total", "loaded", "deleted"]).select(
+            "src_name", F.lit("done").alias("status"), "window_from", "window_to", "deleted", "loaded",
+            (F.col("total") - F.col("loaded")).alias("skipped"),
+        )
+        return [r.asDict() for r in counted.collect()]
 
     # clean -------------------------------------------------------------
-    def load_clean(self, date_from=None, date_to=None) -> StepReport:
+    def load_clean(self, spans: list[tuple] | None = None) -> StepReport:
         """As coded: promote staged rows newer than the clean mark.
-        Corrected: make the range ``[date_from, date_to)`` equal staging."""
+        Corrected: make the clean rows of ``spans``, which are half open, in
+        order and apart from each other, equal staging.
+
+        Fails before writing if a promoted row has no sale date or no
+        positive revenue.
+        """
         stg, ods = self.store.read("stg"), self.store.read("ods")
         first_id = max_id(ods) + 1
-        report = StepReport()
         if self.corrected:
-            lo, hi = ts_lit(date_from), ts_lit(date_to)
-            in_w = in_range(F.col("sale_datetime"), lo, hi)
-            dates = (
-                ods.where(in_w).select("sale_date")
-                .unionByName(stg.where(in_w & passes_quality()).select("sale_date"))
-                .distinct().collect()
-            )
-            touched = sorted({r[0] for r in dates if r[0] is not None})
-            has_null = any(r[0] is None for r in dates)
-            part = self.store.read_partitions("ods", touched)
-            content = new_clean_corrected(part, stg, date_from, date_to, first_id)
+            if not spans:
+                return StepReport()
+            first, last = spans[0][0], spans[-1][1]
+            inside = reduce(Column.__or__, [in_range(F.col("sale_datetime"), ts_lit(lo), ts_lit(hi)) for lo, hi in spans])
+            delta = clean_delta_rows(self.store.read_between("stg", first, last).where(inside))
         else:
-            mark = scalar_mark(ods, "load_date", EPOCH_MARK)
-            delta = clean_delta_rows(stg.where(F.col("load_date") > mark))
-            dates = delta.select("sale_date").distinct().collect()
-            touched = sorted({r[0] for r in dates if r[0] is not None})
-            has_null = any(r[0] is None for r in dates)
-            part = self.store.read_partitions("ods", touched)
-            content = new_clean(part, delta, first_id)
-        if has_null:
-            # A promoted row without a sale date cannot be stored: the step
-            # fails before writing, as the guard would on that row.
-            raise ValueError("constraint violated: clean_sales.sale_date:not_null")
-        content = guard_rules(content, clean_rules())
-        self.store.replace_partitions("ods", content, touched)
-        report.touched = touched
-        return report
+            delta = clean_delta_rows(stg.where(F.col("load_date") > scalar_mark(ods, "load_date", EPOCH_MARK)))
+        with self.store.scratch(delta, "clean-delta") as delta:
+            broken = F.col("sale_date").isNull() | (F.col("revenue_rub") <= 0)
+            found = delta.agg(
+                F.count("*").alias("loaded"), F.count_if(broken).alias("broken"), F.collect_set("sale_date").alias("dates")
+            ).first()
+            if found["broken"]:
+                raise ConstraintError("a clean row needs a sale date and a positive revenue", found["broken"])
+            touched = set(found["dates"])
+            if self.corrected:
+                touched.update(r[0] for r in ods.where(inside).select("sale_date").distinct().collect())
+                part = self.store.read_partitions("ods", sorted(touched))
+                content = part.where(~inside).unionByName(
+                    sync_range(part.where(inside), delta, ts_lit(first), ts_lit(last), first_new_id=first_id)
+                )
+            else:
+                content = new_clean(self.store.read_partitions("ods", sorted(touched)), delta, first_id)
+            self.store.replace_partitions("ods", guard_rules(content, clean_rules()), sorted(touched))
+        return StepReport(touched=sorted(touched), loaded=found["loaded"])
 
     # mart ----------------------------------------------------------------
     def build_mart(self, run_ts, touched: list | None = None) -> StepReport:
         """As coded: aggregate new clean rows into their dates.
         Corrected: recompute the touched dates from all their clean rows."""
         ods, dm = self.store.read("ods"), self.store.read("dm")
+        if touched is None:
+            mark = scalar_mark(dm, "loaded_at", EPOCH_MARK)
+            new = ods.where(F.col("load_date") > mark).select("sale_date").distinct()
+            touched = sorted(r[0] for r in new.collect())
         if self.corrected:
-            if touched is None:
-                mark = scalar_mark(dm, "loaded_at", EPOCH_MARK)
-                touched = sorted({r[0] for r in ods.where(F.col("load_date") > mark)
-                                  .select("sale_date").distinct().collect()})
             dates = self.spark.createDataFrame([(d,) for d in touched], "sale_date date")
-            content = new_mart_corrected(dm, self.store.read_partitions("ods", list(touched)), run_ts, dates)
+            content = new_mart_corrected(dm, self.store.read_partitions("ods", touched), run_ts, dates)
         else:
             content = new_mart(dm, ods, run_ts)
         self.store.replace_all("dm", guard_rules(content, mart_rules()))
-        return StepReport(touched=list(touched or []))
+        return StepReport(touched=touched, loaded=len(touched))
 
     # one run ---------------------------------------------------------------
     def run(self, files: DataFrame, rows: DataFrame, windows: DataFrame, run_ts,
@@ -279,30 +327,22 @@ class Pipeline:
         Each step is retried ``retries`` times; a step that still fails stops
         the later ones.  Every step commits its table before the next starts,
         so a stopped run leaves the earlier layers loaded, as a scheduler
-        would find them.
+        would find them.  The outcome tells what happened, and its
+        ``raise_if_failed`` turns a failed step into an error.
         """
+        windows = self._fixed(windows)
         outcome = RunOutcome()
-        stg = outcome.attempt("load_staging", lambda: self.load_staging(rows, windows, run_ts), retries)
+        stg = outcome.attempt("staging", lambda: self.load_staging(rows, windows, run_ts, files), retries)
         if stg is None:
             return outcome
-        if self.corrected:
-            spans = [(m["window_from"], m["window_to"]) for m in stg.metrics
-                     if m["window_from"] is not None and m["window_from"] < m["window_to"]]
-
-            def clean_all() -> StepReport:
-                touched: set = set()
-                for lo, hi in spans:
-                    touched.update(self.load_clean(lo, hi).touched)
-                return StepReport(touched=sorted(touched))
-
-            ods = outcome.attempt("load_clean", clean_all, retries)
-            if ods is None:
-                return outcome
-            outcome.attempt("build_mart", lambda: self.build_mart(run_ts, ods.touched), retries)
-            return outcome
-        if outcome.attempt("load_clean", self.load_clean, retries) is None:
+        if not self.corrected:
+            if outcome.attempt("clean", self.load_clean, retries) is not None:
+                outcome.attempt("mart", lambda: self.build_mart(run_ts), retries)
             return outcome
-        outcome.attempt("build_mart", lambda: self.build_mart(run_ts), retries)
+        spans = merged_spans([(m["window_from"], m["window_to"]) for m in stg.metrics if m["status"] == "done"])
+        ods = outcome.attempt("clean", lambda: self.load_clean(spans), retries)
+        if ods is not None:
+            outcome.attempt("mart", lambda: self.build_mart(run_ts, ods.touched), retries)
         return outcome
 
 
@@ -313,6 +353,7 @@ class RunOutcome:
 
     steps: list = field(default_factory=list)
     reports: dict = field(default_factory=dict)
+    violations: dict = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -322,16 +363,17 @@ class RunOutcome:
         """Run ``step`` up to ``1 + retries`` times; record and return its
         report, or ``None`` when every attempt failed."""
         error = None
-        for n in range(1 + retries):
+        for tries in range(1, 2 + retries):
             try:
                 report = step()
             except Exception as exc:  # a failed Spark job surfaces as any exception type
                 error = exc
                 continue
-            self.steps.append((name, "ok", n + 1, None))
+            self.steps.append((name, "ok", tries, None))
             self.reports[name] = report
             return report
-        self.steps.append((name, "failed", 1 + retries, f"{type(error).__name__}: {str(error)[:300]}"))
+        self.steps.append((name, "failed", tries, f"{type(error).__name__}: {str(error)[:300]}"))
+        self.violations[name] = getattr(error, "violations", None)
         return None
 
     def raise_if_failed(self) -> None:
@@ -339,16 +381,17 @@ class RunOutcome:
             if status != "ok":
                 raise RuntimeError(f"step {name} failed: {error}")
 
-
-def windows_for_files(files: DataFrame, windows_per_source: DataFrame) -> DataFrame:
-    """Attach each source's current valid workbook to its window."""
-    return current_files(files).join(windows_per_source, "src_name").select(
-        "src_name", "file_id", "window_from", "window_to"
-    )
-
-
-def to_datetime(value) -> dt.datetime:
-    """A naive UTC datetime from ISO text or a datetime."""
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return dt.datetime.fromisoformat(str(value))
+    def report(self, spark: SparkSession) -> DataFrame:
+        """The run as a table: a row per source for the staging step, with its
+        window and counts or as rejected, then one each for clean and mart."""
+        status = {name: "done" if s == "ok" else "failed" for name, s, _, _ in self.steps}
+        rows = [{"step": "staging", **m} for m in self.reports.get("staging", StepReport()).metrics]
+        if status.get("staging") == "failed":
+            rows.append({"step": "staging", "status": "failed"})
+        for step in ("clean", "mart"):
+            done = self.reports.get(step, StepReport())
+            rows.append({"step": step, "status": status.get(step, "not_started"), "loaded": done.loaded})
+        clean = rows[-2]
+        clean["violations"] = {"done": 0, "failed": self.violations.get("clean")}.get(clean["status"])
+        names = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], REPORT_SCHEMA)

@@ -86,8 +86,3 @@ MART_SCHEMA = T.StructType([
     T.StructField("top_hour_sales", T.LongType(), False),
     T.StructField("loaded_at", T.TimestampType()),
 ])
-
-# The raw sheet: twelve text cells plus the per-cell kind letters.
-SHEET_CELL_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in EXPECTED_HEADER]
-)

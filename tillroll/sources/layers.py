@@ -13,21 +13,23 @@ Loads only rewrite the partitions they touch.  A write goes in three steps:
 the new content of the touched partitions is written to a scratch folder of
 the run, read back, and then written over the table with dynamic partition
 overwrite, so untouched partitions stay as they are and a plan never
-overwrites files it is still reading.  When a touched partition ends up with
-no rows at all, dynamic overwrite cannot remove it, so that (rare) write
-replaces the whole table from the scratch copy instead.
+overwrites files it is still reading.  Dynamic overwrite leaves a partition
+alone that gets no rows, so a partition that loses its last row is overwritten
+by itself with an empty file.  The scratch folder goes when the write is done.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import CLEAN_SCHEMA, MART_SCHEMA, STAGING_SCHEMA
+from tillroll.sources.tables import write_and_read
 
 LAYERS = {
     "stg": ("coffee_sales", STAGING_SCHEMA, "event_date"),
@@ -64,13 +66,24 @@ class LayerStore:
         table, _, _ = LAYERS[layer]
         return f"{self.root}/{layer}/{table}"
 
-    def _scratch(self, layer: str) -> str:
-        return f"{self.root}/_scratch/{layer}-{uuid.uuid4().hex[:12]}"
+    def _hadoop(self, path: str):
+        """``path`` and its file system, as Hadoop objects."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    @contextmanager
+    def scratch(self, df: DataFrame, label: str) -> Iterator[DataFrame]:
+        """``df`` written once to a new folder and read back; the folder goes
+        when the block ends."""
+        path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        try:
+            yield write_and_read(self.spark, df, path)
+        finally:
+            hpath, fs = self._hadoop(path)
+            fs.delete(hpath, True)
 
     def exists(self, layer: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = self._hadoop(self.path(layer))
         return fs.exists(hpath)
 
     # ------------------------------------------------------- bootstrap
@@ -80,14 +93,14 @@ class LayerStore:
         existing table is never altered."""
         existing = existing or {}
         for layer, (_, schema, _) in LAYERS.items():
-            if self.exists(layer):
-                continue
-            content = existing.get(layer)
-            if content is None:
-                content = self.spark.createDataFrame([], schema)
-            else:
-                content = content.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            self._write(layer, content, mode="errorifexists")
+            if not self.exists(layer):
+                self.create(layer, existing.get(layer, self.spark.createDataFrame([], schema)))
+
+    def create(self, layer: str, content: DataFrame) -> None:
+        """Create one layer table from ``content``; fails if it exists."""
+        _, schema, _ = LAYERS[layer]
+        typed = content.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        self._write(layer, typed, mode="errorifexists")
 
     # ------------------------------------------------------------ reads
     def _read_stored(self, layer: str) -> DataFrame:
@@ -114,6 +127,12 @@ class LayerStore:
         stored = self._read_stored(layer).where(F.col(part).isin(values))
         return stored.select(*[f.name for f in schema.fields])
 
+    def read_between(self, layer: str, first, last) -> DataFrame:
+        """The partitions from the date of ``first`` to that of ``last``, pruned at the scan."""
+        _, schema, part = LAYERS[layer]
+        stored = self._read_stored(layer).where(F.col(part).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        return stored.select(*[f.name for f in schema.fields])
+
     # ----------------------------------------------------------- writes
     def _write(self, layer: str, df: DataFrame, mode: str) -> None:
         _, schema, part = LAYERS[layer]
@@ -122,25 +141,14 @@ class LayerStore:
             writer = writer.partitionBy(part).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(layer))
 
-    def _staged_copy(self, layer: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a scratch folder of this run and read it back."""
-        _, schema, part = LAYERS[layer]
-        scratch = self._scratch(layer)
-        physical = _physical(layer, df.select(*[f.name for f in schema.fields]))
-        writer = physical.write.format("parquet")
-        if part is not None:
-            writer = writer.partitionBy(part)
-        writer.save(scratch)
-        return self.spark.read.schema(physical.schema).parquet(scratch).select(*[f.name for f in schema.fields])
-
     def replace_all(self, layer: str, content: DataFrame) -> None:
         """Replace the whole table with ``content``."""
-        copy = self._staged_copy(layer, content)
         _, _, part = LAYERS[layer]
-        writer = _physical(layer, copy).write.format("parquet").mode("overwrite")
-        if part is not None:
-            writer = writer.partitionBy(part).option("partitionOverwriteMode", "static")
-        writer.save(self.path(layer))
+        with self.scratch(content, layer) as copy:
+            writer = _physical(layer, copy).write.format("parquet").mode("overwrite")
+            if part is not None:
+                writer = writer.partitionBy(part).option("partitionOverwriteMode", "static")
+            writer.save(self.path(layer))
 
     def replace_partitions(self, layer: str, content: DataFrame, touched: list) -> None:
         """Replace the ``touched`` partitions with ``content`` (their complete
@@ -151,20 +159,19 @@ class LayerStore:
             return
         if not touched:
             return
-        copy = self._staged_copy(layer, content)
-        key = F.to_date("sale_datetime") if part == "event_date" else F.col(part)
-        present = {r[0] for r in copy.select(key.alias("k")).distinct().collect()}
-        emptied = sorted(set(touched) - present)
-        if emptied:
-            # Only a partition that holds rows now must go; partition pruning
-            # makes this a listing of the emptied dates, not a table scan.
-            stored = self._read_stored(layer).where(F.col(part).isin(emptied)).select(part).distinct().collect()
-            emptied = [r[0] for r in stored]
-        if emptied:
-            untouched = self._read_stored(layer).where(~F.col(part).isin(list(touched))).select(*copy.columns)
-            self.replace_all(layer, untouched.unionByName(copy))
-            return
-        self._write(layer, copy, mode="overwrite")
+        with self.scratch(content, layer) as copy:
+            day = F.to_date("sale_datetime") if part == "event_date" else F.col(part)
+            present = {r[0] for r in copy.select(day).distinct().collect()}
+            gone = [d for d in touched if d not in present]
+            emptied = self._read_stored(layer).where(F.col(part).isin(gone)).select(part).distinct().collect()
+            self._write(layer, copy, mode="overwrite")
+            for row in emptied:
+                self._empty_partition(layer, row[0])
+
+    def _empty_partition(self, layer: str, value) -> None:
+        _, schema, part = LAYERS[layer]
+        stored = T.StructType([f for f in schema.fields if f.name != part])
+        self.spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{self.path(layer)}/{part}={value}")
 
     def append(self, layer: str, rows: DataFrame) -> None:
         """Append rows (no existing file is rewritten)."""
@@ -173,18 +180,3 @@ class LayerStore:
         if part is not None:
             writer = writer.partitionBy(part)
         writer.save(self.path(layer))
-
-
-def dates_between(lo, hi) -> list:
-    """Calendar dates that a half-open time window ``[lo, hi)`` overlaps."""
-    import datetime as dt
-
-    if lo is None or hi is None or lo >= hi:
-        return []
-    first = lo.date()
-    last = (hi - dt.timedelta(microseconds=1)).date()
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
-def layer_root(parent: str, label: str) -> str:
-    return os.path.join(parent, label)

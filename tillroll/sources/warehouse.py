@@ -23,12 +23,12 @@ _SQL_TYPES = {
     T.ShortType: "SMALLINT",
     T.DateType: "DATE",
     T.TimestampType: "TIMESTAMP",
-    T.StringType: "TEXT",
 }
 
 
 def column_types(schema: T.StructType) -> str:
-    """``createTableColumnTypes`` text that keeps decimals and small ints exact."""
+    """``createTableColumnTypes`` text that keeps decimals and small ints
+    exact; the database's dialect chooses the type of text columns."""
     parts = []
     for f in schema.fields:
         if isinstance(f.dataType, T.DecimalType):
