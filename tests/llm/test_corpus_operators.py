@@ -116,6 +116,19 @@ def test_near_duplicates_of_documents(spark):
     assert found == expected
 
 
+def test_copies_that_are_only_near_their_original(spark):
+    # Made-up texts: each copy changes ten words, so it is linked with the original but with no other copy.
+    original, dice = made_up_words(5, 500).split(), random.Random(6)
+    rows = [(0, " ".join(original))]
+    for copy in range(1, 3001):
+        words = list(original)
+        for place in dice.sample(range(5, 495, 5), 10):
+            words[place] = f"changed{copy}x{place}"
+        rows.append((copy, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("component_id = 0").count() == len(rows)
+
+
 def test_top_products(spark):
     dice = random.Random(4)
     rows = [(i, [dice.uniform(-1, 1) for _ in range(8)]) for i in range(300)]

@@ -200,7 +200,8 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
     tree.  Jaccard distance is a metric, so two partners of one document have
     at most twice the linking distance.  Near pairs between different
     components are therefore followed: each document is also compared with the
-    best-linked partner of the other, until a round finds no more links.
+    best-linked partner of the other, until a round finds no more links.  A
+    pair whose ends have no links yet waits for a later round.
     """
 
     def confirmed(wanted: DataFrame) -> DataFrame:
@@ -220,8 +221,8 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
         components = connected(links)
         own, others = components.withColumnRenamed("component", "own"), components.toDF("other", "theirs")
         near = settled(
-            near.join(own, "id", "left").join(others, "other")
-            .filter("NOT own <=> theirs").select("id", "other"),
+            near.join(own, "id", "left").join(others, "other", "left")
+            .filter("own IS NULL OR theirs IS NULL OR own <> theirs").select("id", "other"),
             "near",
         )
         ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
