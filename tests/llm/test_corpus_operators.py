@@ -208,6 +208,21 @@ def test_learned_verdicts_follow_the_labels(spark):
     assert all(r["rule"] is None and (r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)
 
 
+def test_shares_cover_sites_outside_the_training_sample(spark):
+    # Made-up addresses: only the site tells whether a page without a rule is like the blocked ones.
+    sites = range(1000, 1600)
+    pages = spark.createDataFrame(
+        [(-1, f"http://s{i}.com/p/{'q' if i % 2 else 'w'}{page}") for i in sites for page in range(5)]
+        + [(i, f"http://s{i}.com/p/z1") for i in sites],
+        "page_id long, url string",
+    )
+    rules = [("block", "com/p/q"), ("allow", "com/p/w")]
+    found = judge_urls(pages, rules=rules, sample=100).filter("page_id > 0").collect()
+    assert len(found) == len(sites)
+    assert all(r["rule"] is None and (r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)
+    assert judge_urls(pages, rules=rules, sample=1).count() == pages.count()  # a sample of one kind
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Made-up texts: the marked ones hold one of three invented insults.
     def text(i):

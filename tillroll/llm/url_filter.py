@@ -82,8 +82,8 @@ GROUPS = ["top", "site", "folder"]
 
 
 def _with_shares(urls: DataFrame, shares: dict[str, DataFrame], overall: float) -> DataFrame:
-    """Adds the blocked share of each group; the tables have at most a row for each labelled address."""
-    joined = reduce(lambda df, name: df.join(F.broadcast(shares[name]), name, "left"), GROUPS, urls)
+    """Adds the blocked share of each group."""
+    joined = reduce(lambda df, name: df.join(shares[name], name, "left"), GROUPS, urls)
     filled = joined.withColumns({f"s_{x}": F.coalesce(f"s_{x}", F.lit(overall)) for x in GROUPS})
     return VectorAssembler(inputCols=[*LEXICAL, *[f"s_{x}" for x in GROUPS]], outputCol="features").transform(filled)
 
@@ -99,8 +99,8 @@ def judge_urls(
 ) -> DataFrame:
     """A verdict for every page.
 
-    The trees are trained on addresses labelled by the rules: at most
-    ``sample`` distinct ones, picked by a hash.  Returns ``id_col``, ``host``,
+    The blocked shares come from all distinct addresses labelled by the rules.
+    The trees are trained on at most ``sample`` of them, picked by a hash.  Returns ``id_col``, ``host``,
     ``path``, ``rule`` (the longest that fits, else null), ``verdict``
     (``allow`` or ``block``) and ``block_score``, the trees' probability.  Null
     addresses and those without ``://`` have an empty host and path.  Without
@@ -114,8 +114,8 @@ def judge_urls(
     labelled = settled(
         _lexical(
             urls.filter("rule IS NOT NULL").select("url", "host", "path", blocked.cast("double").alias("label"))
-            .distinct().orderBy(F.xxhash64("url")).limit(sample)
-        ),
+            .distinct()
+        ).select("url", "label", *LEXICAL, *GROUPS),
         "labelled-urls",
     )
     counts = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
@@ -130,8 +130,9 @@ def judge_urls(
             )
             for name in GROUPS
         }
+        some = settled(labelled.orderBy(F.xxhash64("url"), "url").limit(sample), "training-urls")
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(
-            _with_shares(labelled, shares, overall).select("features", "label")
+            _with_shares(some, shares, overall).select("features", "label")
         )
         judged = model.transform(_with_shares(judged, shares, overall)).withColumn(
             "block_score", vector_to_array("probability")[1]
