@@ -183,6 +183,13 @@ def test_licences(spark):
     assert scan_licences(empty(docs)).count() == 0
 
 
+def test_every_place_of_a_licence_notice(spark):
+    notice = "released under the MIT license"
+    text = " ".join(f"{made_up_words(i, 20)} {notice}" for i in range(4))
+    found = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["spans"] == [f"mit:{start}-{start + 4}" for start in (20, 45, 70, 95)]
+
+
 def test_url_rules_and_verdicts(spark):
     urls = [
         "http://A.org/x", "http://example.org/es/1", "https://www.example.org/en/12?a=1", "http://badexample.org/es/1",

@@ -161,31 +161,31 @@ class LicenceAutomaton:
                     phrases.add(label)
         runs.append((before, state, length))
 
-        chains: dict[int, list[int]] = {}  # source -> first and last word, end in the source, words covered
-        best: dict[int, tuple[float, int, int]] = {}
+        chains: dict[int, list[list[int]]] = {}  # source -> first and last word, end in the source, words covered
         for last, state, length in runs:
             if length < self.shortest:
                 continue
             for number, end in self.places[state].items():
-                _, source, is_phrase = self.sources[number]
-                if is_phrase:
+                if self.sources[number][2]:
                     continue
                 first, begin = last - length + 1, end - length
-                chain = chains.get(number)
+                own = chains.setdefault(number, [])
+                chain = own[-1] if own else None
                 if chain and first - chain[1] <= self.gap + 1 and 0 <= begin - chain[2] <= self.gap:
                     chain[1:] = [last, end, chain[3] + length]
                 else:
-                    chain = chains[number] = [first, last, end, length]
-                covered = chain[3] / len(source)
-                if covered > best.get(number, (0,))[0]:
-                    best[number] = (covered, chain[0], chain[1])
-        full = {n: x for n, x in best.items() if x[0] >= self.cover}
+                    own.append([first, last, end, length])
+        covered = [
+            (words / len(self.sources[number][1]), self.sources[number][0], first, last)
+            for number, own in chains.items() for first, last, _, words in own
+        ]
+        spans = sorted((label, first, last) for share, label, first, last in covered if share >= self.cover)
         return Found(
             starts,
             phrases,
-            {self.sources[n][0] for n in full},
-            sorted((self.sources[n][0], first, last) for n, (_, first, last) in full.items()),
-            1.0 if starts else min(1.0, max([x[0] for x in best.values()], default=0.0)),
+            {label for label, _, _ in spans},
+            spans,
+            1.0 if starts else min(1.0, max([x[0] for x in covered], default=0.0)),
         )
 
 
@@ -206,7 +206,7 @@ def scan_licences(
     null without one), ``base_labels`` (of phrases), ``labels`` (of phrases and
     of templates of which at least ``cover`` is there), both sorted and joined
     by commas, ``score`` (1 with a phrase, else the best template coverage) and
-    ``spans`` (``label:first word-last word`` of each template found).  Null
+    ``spans`` (``label:first word-last word`` of each place of a template).  Null
     texts count as empty; repeated rows give repeated results.
     """
     # The automaton has the size of the templates, whatever the corpus.
