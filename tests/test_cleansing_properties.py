@@ -52,12 +52,13 @@ def integer_rule(text):
     if t is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
         return None
     value = float(t)
-    return None if math.isinf(value) else int(value)
+    return value if math.isinf(value) else int(value)
 
 
-def test_integer_outside_smallint_fails_the_job(spark):
+@pytest.mark.parametrize("text", ["40000", "1e400"])
+def test_integer_outside_smallint_fails_the_job(spark, text):
     with pytest.raises(Exception, match="outside smallint"):
-        _run(spark, ["40000"], clean_integers)
+        _run(spark, [text], clean_integers)
 
 
 def _run(spark, values, expr):

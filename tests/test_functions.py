@@ -131,3 +131,11 @@ def test_fingerprint_matches_brute_force(spark):
             "weekdaysort": d["weekdaysort"], "monthsort": d["monthsort"],
         }
         assert d["row_hash"] == _python_fingerprint(fields)
+
+
+def test_fingerprint_of_a_known_row(spark):
+    from tests.workbook_tables import workbooks
+    from tillroll.operators.projection import type_cells
+
+    _, rows = workbooks(spark, (1, "a.xlsx", "2024-03-03", [("2024-03-01 10:15:50.520", "card", "ANON-0001", "38.70", "Latte")]))
+    assert type_cells(rows, [], with_hash=True).first()["row_hash"] == "a844f831dd9c8942c6e9eeb56843cbac"

@@ -317,6 +317,50 @@ def snapshot_diff(files: DataFrame, rows: DataFrame) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
+def export_restatements(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Closed days whose number of sales or revenue a new workbook changes.
+
+    Each source's workbooks with a valid header are compared in landing order.
+    A day is closed once it ends before the earlier workbook landed.  Only
+    daily totals are compared; a day missing from one side counts as zero, and
+    a sale repeated within a workbook counts once.
+    """
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("src_name").orderBy("landed_at", "file_id")
+    pairs = files.where(header_ok()).select(
+        "file_id", "src_name", F.lag("file_id").over(order).alias("prev_file_id"),
+        F.to_date(F.lag("landed_at").over(order)).alias("open_from"),
+    ).where("prev_file_id IS NOT NULL")
+    sides = pairs.select("*", F.explode(F.array(
+        F.struct(F.col("file_id").alias("read_id"), F.lit(1).alias("is_new")),
+        F.struct(F.col("prev_file_id").alias("read_id"), F.lit(0).alias("is_new")),
+    )).alias("side")).select(*pairs.columns, "side.*")
+    valid = rows.join(files.where(header_ok()).select("file_id"), "file_id", "left_semi")
+    typed = type_cells(valid, ["file_id"], corrected=True, with_hash=True)
+    counts = passes_quality() & F.col("sale_date").isNotNull() & (F.col("revenue_rub") > 0)
+    # Filtered after the repeats are gone: a filter on typed cells would parse them twice.
+    sales = typed.groupBy("file_id", "row_hash").agg(
+        F.first("sale_date").alias("sale_date"), F.first("revenue_rub").alias("revenue_rub"), F.first(counts).alias("counts")
+    )
+    daily = (
+        sales.where("counts").groupBy(F.col("file_id").alias("read_id"), "sale_date")
+        .agg(F.count("*").alias("n"), F.sum("revenue_rub").alias("total"))
+    )
+
+    def total(column: str, is_new: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("is_new") == is_new, F.col(column))), F.lit(0))
+
+    restated = daily.join(sides, "read_id").where("sale_date < open_from").groupBy(
+        "file_id", "sale_date", "src_name", "prev_file_id"
+    ).agg(
+        total("n", 0).alias("prev_units"), total("n", 1).alias("units"),
+        total("total", 0).cast("decimal(12,2)").alias("prev_revenue_rub"),
+        total("total", 1).cast("decimal(12,2)").alias("revenue_rub"),
+    )
+    return restated.where("prev_units <> units OR prev_revenue_rub <> revenue_rub")
+
+
 def file_ingest_report(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per landed file: header verdict, rows, unreadable event times, repeats."""
     typed = type_cells(rows, ["file_id", "sheet_row", "datetime"], with_hash=True)

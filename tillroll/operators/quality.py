@@ -77,6 +77,12 @@ def constraint_check(staged: DataFrame, clean: DataFrame, mart: DataFrame) -> Da
     )
 
 
+def forbidden_reason() -> Column:
+    """Why the clean layer cannot hold a staged row that meets the business
+    rules, else NULL: its date key and positive amount are constraints."""
+    return F.when(F.col("sale_date").isNull(), "no_sale_date").when(F.col("revenue_rub") <= 0, "no_positive_revenue")
+
+
 def guard_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """``df`` unchanged, but evaluating it fails on the first row that breaks
     a rule, naming the rule.

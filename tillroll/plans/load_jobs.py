@@ -64,7 +64,7 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder)
 
 
-def _store(spark: SparkSession, t: Inputs, label: str, layers: tuple[str, ...] = ("stg", "ods", "dm")) -> LayerStore:
+def layer_copies(spark: SparkSession, t: Inputs, label: str, layers: tuple[str, ...] = ("stg", "ods", "dm")) -> LayerStore:
     """A new layer store holding copies of the ``layers`` that a job works on."""
     store = LayerStore(spark, run_folder(spark, label))
     tables = {"stg": "staged_sales", "ods": "clean_sales", "dm": "mart_days"}
@@ -146,7 +146,7 @@ def range_replace_job(spark: SparkSession, folder: str, window=REPLACE_WINDOW,
     """Staging with one event-time window of every source replaced by the
     window's rows of its current workbook (repeats kept)."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "range-replace", ("stg",))
+    store = layer_copies(spark, t, "range-replace", ("stg",))
     windows = inc.fixed_windows(t.sheet_files, *window)
     Pipeline(spark, store).load_staging(t.sheet_rows, windows, run_ts, t.sheet_files, dedupe=False)
     return store.read("stg")
@@ -159,7 +159,7 @@ def insert_if_absent_job(spark: SparkSession, folder: str, run_ts: str = RUN_TIM
     valid = t.sheet_files.where(inc.header_ok()).select("file_id", "src_name")
     typed = type_cells(t.sheet_rows.join(valid, "file_id"), ["src_name"], with_hash=True)
     batch = typed.where(F.col("sale_datetime").isNotNull()).withColumn("load_date", ts_lit(run_ts))
-    store = _store(spark, t, "insert-if-absent", ("stg",))
+    store = layer_copies(spark, t, "insert-if-absent", ("stg",))
     current = store.read("stg")
     fresh = _new_ids(absent_rows(current, batch, ["src_name", "sale_datetime", "row_hash"]), current)
     store.append("stg", guard_rules(fresh.select(*STAGING_COLUMNS), staging_rules()))
@@ -210,7 +210,7 @@ def load_staging_job(spark: SparkSession, folder: str, logical_date: str = LOGIC
                      run_ts: str = RUN_TIME) -> DataFrame:
     """Scheduled staging load of each source's current valid workbook."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "load-staging", ("stg",))
+    store = layer_copies(spark, t, "load-staging", ("stg",))
     windows = inc.auto_windows(t.sheet_files, store.read("stg"), logical_date)
     outcome = Pipeline(spark, store).load_staging(t.sheet_rows, windows, run_ts, t.sheet_files)
     for source in outcome.metrics:
@@ -221,7 +221,7 @@ def load_staging_job(spark: SparkSession, folder: str, logical_date: str = LOGIC
 def load_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean load as coded: staged rows past the mark, upserted by hash."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "load-clean", ("stg", "ods"))
+    store = layer_copies(spark, t, "load-clean", ("stg", "ods"))
     Pipeline(spark, store).load_clean()
     return store.read("ods")
 
@@ -229,7 +229,7 @@ def load_clean_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_clean_corrected_job(spark: SparkSession, folder: str, date_range=SYNC_RANGE) -> DataFrame:
     """Corrected clean load: the range made equal to the passing staged rows."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "load-clean-corrected", ("stg", "ods"))
+    store = layer_copies(spark, t, "load-clean-corrected", ("stg", "ods"))
     Pipeline(spark, store, "corrected").load_clean([date_range])
     return store.read("ods")
 
@@ -244,7 +244,7 @@ def scheduled_run(spark: SparkSession, folder: str, logical_date: str = LOGICAL_
     run's report is stored beside the layers in either case.
     """
     t = _inputs(spark, folder)
-    store = _store(spark, t, "scheduled-run")
+    store = layer_copies(spark, t, "scheduled-run")
     windows = inc.auto_windows(t.sheet_files, store.read("stg"), logical_date)
     return store, _reported(spark, store, Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts))
 
@@ -256,7 +256,7 @@ def manual_range_run(spark: SparkSession, folder: str, bounds=MANUAL_BOUNDS,
     written."""
     t = _inputs(spark, folder)
     lo, hi = parse_bounds(spark, *bounds)
-    store = _store(spark, t, "manual-run")
+    store = layer_copies(spark, t, "manual-run")
     windows = inc.fixed_windows(t.sheet_files, lo, hi)
     return store, _reported(spark, store, Pipeline(spark, store).run(t.sheet_files, t.sheet_rows, windows, run_ts))
 
@@ -307,7 +307,7 @@ def layer_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap the three layers (twice, the second a no-op) and report
     each table's row and column counts."""
     t = _inputs(spark, folder)
-    store = _store(spark, t, "layers")
+    store = layer_copies(spark, t, "layers")
     store.bootstrap()
     parts = []
     for layer in ("stg", "ods", "dm"):
