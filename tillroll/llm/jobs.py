@@ -13,8 +13,11 @@ from tillroll.llm.context_mixing import score_texts
 from tillroll.llm.exact_dedup import duplicate_groups
 from tillroll.llm.length_buckets import pack_by_length
 from tillroll.llm.license_scan import scan_licences
+from tillroll.llm.lexical_search import build_segments, search
+from tillroll.llm.merkle_manifest import folded_root, leaf_hash, merkle_manifest, siblings_text
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.site_lines import drop_site_lines
+from tillroll.llm.stages import ascii_lower
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
 from tillroll.llm.url_filter import judge_urls
 from tillroll.sources.tables import read_table
@@ -84,3 +87,27 @@ def toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log probability of every document, learned on six of seven folds."""
     return score_texts(read_table(spark, sf_dir, "documents"), held_out=_in_fold(7, 2))
+
+
+def lexical_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    segments = build_segments(read_table(spark, sf_dir, "documents"))
+    return search(segments, read_table(spark, sf_dir, "benchmark"), k=10)
+
+
+def merkle_manifest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle tree over all documents, checked with every proof.
+
+    Every fifth document is altered first (its letters A-Z in lower case), which
+    its proof must reveal unless the text had no capitals.
+    """
+    def leaf(text: Column) -> Column:
+        return leaf_hash(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    altered = F.when(_in_fold(5, 0), leaf(ascii_lower(F.col("text"))))
+    manifest = merkle_manifest(read_table(spark, sf_dir, "documents"), leaf(F.col("text")), keep={"altered": altered})
+    checked = manifest.withColumn("folded_root", folded_root(F.coalesce("altered", "leaf"), F.col("proof")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
