@@ -7,8 +7,9 @@ share a long prefix of that part, so they lie side by side: the neighbours with
 the longest common prefix are the candidates.  In a sparse region one shared
 value is enough for that; where a common passage makes many documents share
 values, only those with a longer prefix stay neighbours.  The depth thus follows
-each region, and the candidates grow with the documents, never with the square
-of a group.
+each region.  The trees are searched in waves, and a later wave passes over
+documents that links have joined already, so even a large group of copies needs
+little more than one link a document.
 
 The last byte of each MinHash value tells how alike two candidates are; those
 that are clearly far apart go.  The others are confirmed on the full shingle
@@ -32,7 +33,9 @@ from tillroll.llm.stages import settled, slices
 
 TREES = 16
 DEPTH = 6  # MinHash values in the part of the signature that orders one tree
-NEIGHBOURS = 3
+WAVES = ((1, 1), (1, 1), (4, 3), (10, 3))  # trees of each wave, and how many neighbours a row has in them
+WORDS_AT_ONCE = 4096
+LONGEST_WORD = 256  # bytes; a longer word counts by its digest, which bounds the tables below
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -57,13 +60,23 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    # Shingles are substrings of the words joined by single spaces; prefix sums
-    # of a rolling hash give each one's hash from its two ends.
+    if max(map(len, words)) > LONGEST_WORD:
+        words = [w if len(w) <= LONGEST_WORD else hashlib.blake2b(w, digest_size=32).hexdigest().encode() for w in words]
+    width = min(width, len(words))
+    parts = [words[i : i + WORDS_AT_ONCE + width - 1] for i in range(0, len(words) - width + 1, WORDS_AT_ONCE)]
+    return np.unique(np.concatenate([_shingles(part, width) for part in parts]))
+
+
+def _shingles(words: list[bytes], width: int) -> np.ndarray:
+    """A hash of every ``width`` words in a row.
+
+    Shingles are substrings of the words joined by single spaces; prefix sums
+    of a rolling hash give each one's hash from its two ends.
+    """
     data = np.frombuffer(b" ".join(words), np.uint8)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(sizes + 1) - 1
     starts = ends - sizes
-    width = min(width, len(words))
     starts, ends = starts[: len(words) - width + 1], ends[width - 1 :]
     up, down = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -71,7 +84,7 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     mixed = (sums[ends] - sums[starts]) * down[starts]
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return np.unique(mixed ^ (mixed >> np.uint64(31)))
+    return mixed ^ (mixed >> np.uint64(31))
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -102,32 +115,54 @@ def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"id": batch["id"], "shingles": pa.array(sets, pa.binary())})
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows of one sorted order that share a prefix.
+def _neighbours(reach: int):
+    """Pairs of near rows of one sorted order that share a prefix and are not joined yet.
 
-    A row pairs with the next one, and with those after it as long as their
-    common prefix is as long as that with the next.  A pair split between two
-    tasks is not seen in this order; the other trees hold it too.
+    A row pairs with the next one of another component, and with up to ``reach - 1``
+    later ones whose common prefix is as long.  Rows inside a run of one component
+    are passed over, so that copies which are joined already hide nobody.  The rows
+    at either end of a task come back with a null ``a``, to be paired across tasks.
     """
-    tree, keys, ids = np.empty(0, np.int32), np.empty((0, DEPTH), np.uint32), np.empty(0, np.int64)
-    for batch in batches:
-        more = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH)
-        tree = np.concatenate([tree[-NEIGHBOURS:], batch["tree"].to_numpy()])
-        keys = np.concatenate([keys[-NEIGHBOURS:], more])
-        ids = np.concatenate([ids[-NEIGHBOURS:], batch["id"].to_numpy()])
-        nearest = np.zeros(len(ids), np.int64)
-        found = []
-        for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            alike = np.logical_and.accumulate(keys[:-step] == keys[step:], axis=1).sum(axis=1)
-            alike[tree[:-step] != tree[step:]] = 0
-            if step == 1:
-                nearest[: len(alike)] = alike
-            near = np.flatnonzero((alike > 0) & (alike >= nearest[: len(alike)]))
-            found.append(np.stack([ids[near], ids[near + step]]))
-        if found:
-            pairs = np.concatenate(found, axis=1)
-            pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
-            yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+    span = reach + 1
+
+    def edges(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        tree, keys, ids, own = rows
+        nothing = pa.nulls(len(ids), pa.int64())
+        return pa.RecordBatch.from_pydict({
+            "a": nothing, "b": nothing, "tree": pa.array(tree, pa.int32()),
+            "key": pa.array([k.astype(">u4").tobytes() for k in keys], pa.binary()), "id": pa.array(ids), "own": pa.array(own),
+        })
+
+    def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = None
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH).astype(np.uint32)
+            new = (batch["tree"].to_numpy(), keys, batch["id"].to_numpy(), batch["own"].to_numpy())
+            if rows is None and len(keys):
+                yield edges(tuple(x[:span] for x in new))
+            rows = new if rows is None else tuple(np.concatenate([x[-span:], y]) for x, y in zip(rows, new, strict=True))
+            tree, _, _, own = rows
+            joined = (tree[1:] == tree[:-1]) & (own[1:] == own[:-1])
+            outer = np.ones(len(own), bool)
+            outer[1:-1] = ~(joined[:-1] & joined[1:])
+            tree, keys, ids, own = rows = tuple(x[outer] for x in rows)
+            nearest = np.zeros(len(ids), np.int64)
+            found = [np.empty((2, 0), np.int64)]
+            for step in range(1, min(span, len(ids) - 1) + 1):
+                alike = np.logical_and.accumulate(keys[:-step] == keys[step:], axis=1).sum(axis=1)
+                alike[(tree[:-step] != tree[step:]) | (own[:-step] == own[step:])] = 0
+                first = nearest[:-step] == 0
+                near = np.flatnonzero((alike > 0) & (first | ((reach > 1) & (alike >= nearest[:-step]))))
+                nearest[:-step][first] = alike[first]
+                found.append(np.stack([ids[near], ids[near + step]]))
+            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+            found = {"a": pa.array(pairs[0]), "b": pa.array(pairs[1])}
+            others = {"tree": pa.int32(), "key": pa.binary(), "id": pa.int64(), "own": pa.int64()}
+            yield pa.RecordBatch.from_pydict(found | {name: pa.nulls(pairs.shape[1], kind) for name, kind in others.items()})
+        if rows is not None and len(rows[0]):
+            yield edges(tuple(x[-span:] for x in rows))
+
+    return paired
 
 
 def _linked(similarity: float):
@@ -181,19 +216,36 @@ def plausible_pairs(pairs: DataFrame, short: DataFrame, similarity: float) -> Da
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of neighbours in any tree, from rows ``(id, signature)``."""
+def candidate_pairs(classes: DataFrame, components: DataFrame, trees: range, reach: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of neighbours in any of ``trees`` that no component joins yet.
+
+    ``classes`` has rows ``(id, signature, n_shingles)``.  Equal keys are in the order
+    of their sizes, since of documents that share one passage the shortest are most alike.
+    """
     size = 4 * DEPTH
-    keyed = classes.select(
-        "id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    ).select("tree", F.expr(f"substring(signature, tree * {size} + 1, {size})").alias("key"), "id")
+    owned = classes.join(components.toDF("id", "own"), "id", "left").withColumn("own", F.coalesce("own", "id"))
+    keyed = owned.select(
+        "id", "own", "n_shingles", "signature", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1))).alias("tree")
+    ).select("tree", F.expr(f"substring(signature, tree * {size} + 1, {size})").alias("key"), "n_shingles", "id", "own")
     # The id is part of the order, so a range of equal signatures can be split.
-    ordered = keyed.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
-    return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
+    order = ["tree", "key", "n_shingles", "id"]
+    schema = "a long, b long, tree int, key binary, id long, own long"
+    found = settled(
+        keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(reach), schema), "neighbours"
+    )
+    # A few rows for each task of the step above.
+    ends = found.filter("a IS NULL").select("tree", "key", "id", "own").distinct()
+    across = ends.coalesce(1).sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours(reach), schema)
+    return found.union(across).filter("a IS NOT NULL").select("a", "b").distinct()
+
 
+def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Rows ``(id, component)`` of the linked ones among ``classes``, rows
+    ``(id, signature, short, n_shingles)``, confirmed on full sets.
 
-def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Rows ``(id, component)`` from candidate pairs, confirmed on full sets.
+    The trees come in waves.  The first ones only pair each row with the next, which
+    joins most of a large group with about one link a document; later waves look
+    further, but only between components.
 
     Many edited copies of one text can be unlike each other, though each is
     linked with the original, and then hide it from some of them in every
@@ -203,6 +255,7 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
     best-linked partner of the other, until a round finds no more links.  A
     pair whose ends have no links yet waits for a later round.
     """
+    short = classes.select("id", "short")
 
     def confirmed(wanted: DataFrame) -> DataFrame:
         needed = wanted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -213,12 +266,15 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
     def plausible(found: DataFrame) -> DataFrame:
         return settled(plausible_pairs(found, short, similarity), "plausible")
 
-    known = plausible(pairs)
-    tested = known.select("a", "b")
-    near = tested.union(known.select("b", "a")).toDF("id", "other")
-    links = confirmed(known.filter("linkable").select("a", "b"))
+    nothing = classes.sparkSession.createDataFrame([], "a long, b long")
+    components, links, tested, start = nothing.toDF("id", "component"), nothing, nothing, 0
+    for trees, reach in WAVES:
+        known = plausible(candidate_pairs(classes, components, range(start, start + trees), reach).join(tested, ["a", "b"], "left_anti"))
+        found = confirmed(known.filter("linkable").select("a", "b"))
+        components = merged(components, found)
+        links, tested, start = links.union(found), tested.union(known.select("a", "b")), start + trees
+    near = tested.union(tested.select("b", "a")).toDF("id", "other")
     while True:
-        components = connected(links)
         own, others = components.withColumnRenamed("component", "own"), components.toDF("other", "theirs")
         near = settled(
             near.join(own, "id", "left").join(others, "other", "left")
@@ -242,6 +298,23 @@ def linked_components(pairs: DataFrame, short: DataFrame, texts: DataFrame, simi
         if found.isEmpty():
             return components
         links, tested = links.union(found), tested.union(fresh)
+        components = merged(components, found)
+
+
+def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (rows ``(id, component)``) after joining the ends of ``links``."""
+    ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
+    members = settled(
+        components.union(ends.select("id", F.col("id").alias("component")).distinct().join(components, "id", "left_anti")),
+        "members",
+    )
+    between = links.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").filter("x <> y")
+    joined = connected(between.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    return settled(
+        members.join(joined.toDF("component", "lowest"), "component", "left")
+        .select("id", F.coalesce("lowest", "component").alias("component")),
+        "components",
+    )
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -296,10 +369,9 @@ def near_duplicates(
     named = sketches.filter("id IS NOT NULL AND set_hash IS NOT NULL")
     classes = settled(named.groupBy("set_hash").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
     stand_ins = settled(
-        named.select("id", "signature", "short").join(classes.select("id"), "id", "left_semi"), "stand-ins"
+        named.select("id", "signature", "short", "n_shingles").join(classes.select("id"), "id", "left_semi"), "stand-ins"
     )
-    pairs = settled(candidate_pairs(stand_ins), "candidates")
-    components = linked_components(pairs, stand_ins.select("id", "short"), texts, similarity)
+    components = linked_components(stand_ins, texts, similarity)
     groups = settled(
         classes.join(components, "id", "left")
         .select("set_hash", F.coalesce("component", "id").alias("component_id"), "id", "copies")
