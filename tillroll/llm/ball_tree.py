@@ -123,7 +123,10 @@ def top_inner_products(
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and a
     query never finds vectors with its own id.  Vectors that are null or hold a
     null, a NaN or an infinity take no part, and shorter ones count as filled up
-    with zeros.  With fewer than ``k`` other vectors, all are returned.
+    with zeros.  With fewer than ``k`` other vectors, all are returned.  Query
+    rows that share an id are one query (the vector that sorts last); repeated
+    rows of ``vectors`` are found as often as they occur.  An empty table gives
+    an empty result.
     """
 
     def whole(df: DataFrame) -> DataFrame:
@@ -133,7 +136,10 @@ def top_inner_products(
             F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("point"),
         )
 
-    held, asked = settled(whole(vectors), "vectors"), settled(whole(queries), "queries")
+    held, asked = settled(whole(vectors), "vectors"), settled(
+        # One query for each id, so that repeated rows don't share its places.
+        whole(queries).groupBy("id").agg(F.max("point").alias("point")), "queries"
+    )
     shards, blocks = max(1, ceil(held.count() / shard_rows)), max(1, ceil(asked.count() / block_rows))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards))
     kinds = "query_id long, vec_id long, score long"

@@ -57,6 +57,7 @@ class MergeAutomaton:
     #: (node of the label tree, byte) -> node, and the token that ends at a node
     tree: dict[int, int] = field(default_factory=dict)
     ends: dict[int, int] = field(default_factory=dict)
+    widest: int = 0  # bytes of the longest label
     #: answers of ``follows``, and words with their ids, each in two generations
     arcs: dict[int, bool] = field(default_factory=dict)
     known: dict[str, bytes] = field(default_factory=dict)
@@ -74,7 +75,7 @@ class MergeAutomaton:
                 labels[number] = bytes(letters[x] for x in text)
         for text, number in special.items():
             labels[number] = text.encode()
-        made = cls(labels, special)
+        made = cls(labels, special, widest=max(map(len, labels)))
         for text, number in ids.items():
             if len(text) == 1:
                 made._open(number, 0)
@@ -118,7 +119,7 @@ class MergeAutomaton:
     def _longest(self, word: bytes, start: int) -> list[int]:
         """Tokens whose labels begin at ``start``, the longest last."""
         found, node, tree, ends = [], 0, self.tree, self.ends
-        for byte in word[start:] if start else word:
+        for byte in word[start : start + self.widest]:
             node = tree.get(node << 8 | byte)
             if node is None:
                 break

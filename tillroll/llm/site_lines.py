@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.stages import ascii_lower, settled
 
+MASK = "\u0001"
+
 
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to ``/``, ``?``, ``#`` or the end in
@@ -19,14 +21,32 @@ def host_of(url: Column) -> Column:
     return F.coalesce(ascii_lower(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)), F.lit(""))
 
 
+def _masked(html: Column, opening: str, closing: str) -> Column:
+    """``html`` with ``MASK`` for each ``<`` before ``opening`` that no ``closing`` follows.
+
+    Such an opening hides nothing, but a pattern would follow each one to the
+    end of the page.
+    """
+    def masked(page: Column) -> Column:
+        closed = F.regexp_extract(page, f"(?is)^.*{closing}", 0)
+        rest = F.substring(page, F.length(closed) + 1, F.length(page))
+        return F.concat(closed, F.regexp_replace(rest, f"(?i)<(?={opening})", MASK))
+
+    return F.transform(F.array(html), masked)[0]
+
+
 def html_lines(html: Column) -> Column:
     """The visible lines of a page: one for each block element, without tags,
     scripts, styles and comments, and with white space collapsed."""
-    seen = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    seen = F.coalesce(html, F.lit(""))
+    for opening, closing in (("!--", "-->"), ("script", r"</script\s*>"), ("style", r"</style\s*>")):
+        seen = _masked(seen, opening, closing)
+    seen = F.regexp_replace(seen, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    seen = _masked(F.replace(seen, F.lit(MASK), F.lit("<")), "", ">")
     seen = F.regexp_replace(
         seen, r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|nav|article|section|header|footer|title|head|body)\b[^>]*|br\b[^>]*)>", "\n"
     )
-    seen = F.regexp_replace(seen, r"<[^>]*>", "")
+    seen = F.replace(F.regexp_replace(seen, r"<[^>]*>", ""), F.lit(MASK), F.lit("<"))
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
         seen = F.replace(seen, F.lit(entity), F.lit(char))
     lines = F.transform(F.split(seen, r"[\r\n]+"), lambda x: F.trim(F.regexp_replace(x, r"\s+", " ")))
@@ -47,7 +67,8 @@ def drop_site_lines(
     ``max_ratio`` of them contain it.  Returns ``id_col``, ``host``, ``text``,
     ``n_lines`` and ``n_dropped``.  Pages without a host have no site to
     compare with and keep all lines; null pages are empty.  A line counts once
-    a page however often the page repeats it.
+    a page however often the page repeats it.  Repeated rows are pages of their
+    own; an empty table gives an empty result.
     """
     lines = settled(
         pages.select(

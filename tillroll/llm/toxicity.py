@@ -96,6 +96,11 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_made": None}
 
+    @property
+    def trained(self) -> bool:
+        """Whether the model has seen toxic and ordinary texts; otherwise every text scores 0.5."""
+        return any(self.weights)
+
     def gains(self, text: str | None) -> np.ndarray:
         """For each window, the bytes that the toxic dictionary saves over the ordinary one."""
         self._made = self._made or (_compressor(self.ordinary).compress, _compressor(self.toxic).compress)
@@ -139,7 +144,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], lift: float = 2.5, share: f
         _stretches(kinds[1], _typical(bad, ordinary, *sizes, lift, share), size),
         _stretches(kinds[0], _typical(ordinary, bad, *sizes[::-1], lift, share), size),
     )
-    if rest:
+    if rest and all(kinds):
         gains, labels = [model.gains(x) for x, _ in rest], np.array([x for _, x in rest], float)
         fits = [
             (*_logistic(np.array([model.features(g, t) for g in gains]), labels), t) for t in range(1, 9)
@@ -150,36 +155,43 @@ def fit_toxicity(texts: list[str], toxic: list[int], lift: float = 2.5, share: f
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3_000, longest: int = 20_000) -> ToxicityModel:
-    """A model from a bounded sample: at most ``per_label`` texts of each label
-    and of at most ``longest`` bytes each, picked by a hash of their id.
+    """A model from a bounded sample: at most ``per_label`` texts of each label,
+    picked by a hash of their id.  Of a text of more than ``longest`` characters,
+    ten stretches spread over all of it take part.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic``.  Null labels are left out.  Without labelled texts every text
-    scores 0.5.
+    ``toxic``.  Null labels are left out.  Unless there are texts of both labels
+    the model stays untrained, and every text scores 0.5.
     """
+    piece = longest // 10
+    spread = F.array_join(F.transform(
+        F.sequence(F.lit(0), F.lit(9)),
+        lambda i: F.substring("text", (i * (F.length("text") - piece) / 9).cast("int") + 1, F.lit(piece)),
+    ), " ")
     ranked = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic")
     sample = ranked.filter("toxic = 1").limit(per_label).union(ranked.filter("toxic = 0").limit(per_label))
     rows = (
-        docs.select("doc_id", "text").filter(F.octet_length("text") <= longest)
-        .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toPandas()
+        docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+        .select("doc_id", F.when(F.length("text") > longest, spread).otherwise(F.col("text")).alias("text"), "toxic").toPandas()
         .drop_duplicates().sort_values(["doc_id", "text", "toxic"])
     )
     return fit_toxicity(list(rows["text"]), [int(x) for x in rows["toxic"]])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with its toxicity ``score`` from 0 to 1 in place of any column of that name.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "score") -> DataFrame:
+    """``docs`` with its toxicity from 0 to 1 as ``score_col``, in place of any column of that name.
 
     Whole texts are scored.  Null and empty texts have no windows and get the
-    score of a text without hits.  Repeated rows give repeated results.
+    score of a text without hits.  Repeated rows give repeated results, and an
+    empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two dictionaries of bounded size
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             scores = pa.array([shared.value.score(x) for x in batch["text"].to_pylist()], pa.float64())
-            names = [x for x in batch.schema.names if x != "score"]
-            yield batch.select(names).append_column("score", scores)
+            names = [x for x in batch.schema.names if x != score_col]
+            yield batch.select(names).append_column(score_col, scores)
 
-    kept = docs.drop("score")
-    return kept.mapInArrow(scored, kept.withColumn("score", F.lit(0.0)).schema)
+    kept = docs.drop(score_col)
+    return kept.mapInArrow(scored, kept.withColumn(score_col, F.lit(0.0)).schema)
