@@ -9,6 +9,7 @@ into batches of similar length.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.exact_dedup import without_duplicates
 from tillroll.llm.length_buckets import pack_by_length
@@ -19,24 +20,37 @@ from tillroll.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model trained on the ``labels`` table finds acceptable."""
+    """The documents that a model trained on the ``labels`` table finds acceptable.
+
+    Null and empty texts stay.  Without labels of both kinds nothing can be
+    judged, and all documents stay.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).filter("score < 0.5").select(docs.columns)
+    if not model.trained:
+        return docs
+    score = "toxicity"
+    while score in docs.columns:
+        score += "_"
+    return score_toxicity(docs, model, score).filter(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, that with the largest id."""
+    """One document of each text, that with the largest id; a null text counts as empty."""
     return without_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near duplicates, that with the smallest id."""
+    """One document of each component of near duplicates, that with the smallest id.
+
+    Documents without words or without an id stay; rows that share an id stay or
+    go together.
+    """
     dropped = settled(near_duplicates(docs).filter("NOT kept").select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A batch and a place in it for every document."""
+    """A batch and a place in it for every document, also for empty and repeated ones."""
     return pack_by_length(docs)
 
 
