@@ -25,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,12 +131,12 @@ def _neighbours(reach: int):
         tree, keys, ids, own = rows
         nothing = pa.nulls(len(ids), pa.int64())
         return pa.RecordBatch.from_pydict({
-            "a": nothing, "b": nothing, "tree": pa.array(tree, pa.int32()),
+            "a": nothing, "b": nothing, "at": nothing, "tree": pa.array(tree, pa.int32()),
             "key": pa.array([k.astype(">u4").tobytes() for k in keys], pa.binary()), "id": pa.array(ids), "own": pa.array(own),
         })
 
     def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
+        rows, at = None, TaskContext.get().partitionId() << 40
         for batch in batches:
             keys = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH).astype(np.uint32)
             new = (batch["tree"].to_numpy(), keys, batch["id"].to_numpy(), batch["own"].to_numpy())
@@ -157,7 +158,8 @@ def _neighbours(reach: int):
                 nearest[:-step][first] = alike[first]
                 found.append(np.stack([ids[near], ids[near + step]]))
             pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            found = {"a": pa.array(pairs[0]), "b": pa.array(pairs[1])}
+            found = {"a": pa.array(pairs[0]), "b": pa.array(pairs[1]), "at": pa.array(np.full(pairs.shape[1], at))}
+            at += 1
             others = {"tree": pa.int32(), "key": pa.binary(), "id": pa.int64(), "own": pa.int64()}
             yield pa.RecordBatch.from_pydict(found | {name: pa.nulls(pairs.shape[1], kind) for name, kind in others.items()})
         if rows is not None and len(rows[0]):
@@ -177,7 +179,7 @@ def _linked(similarity: float):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 union = len(np.union1d(x, y))
                 linked.append(100 * (len(x) + len(y) - union) >= percent * union)
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b", "at"]).filter(pa.array(linked, pa.bool_()))
 
     return compared
 
@@ -193,7 +195,7 @@ def _sorted_out(near: int, linkable: int):
             )
             alike = (x == y).sum(axis=1)
             yield (
-                batch.select(["a", "b"]).append_column("linkable", pa.array(alike >= linkable))
+                batch.select(["a", "b", "at"]).append_column("linkable", pa.array(alike >= linkable))
                 .filter(pa.array(alike >= near))
             )
 
@@ -201,7 +203,7 @@ def _sorted_out(near: int, linkable: int):
 
 
 def plausible_pairs(pairs: DataFrame, short: DataFrame, similarity: float) -> DataFrame:
-    """Rows ``(a, b, linkable)``: ``pairs`` without those that are clearly far apart.
+    """Rows ``(a, b, at, linkable)``: ``pairs`` without those that are clearly far apart.
 
     A pair counts as near from a similarity of about ``2 * similarity - 1`` on
     (see ``linked_components``).  Pairs that agree in five standard deviations
@@ -213,12 +215,13 @@ def plausible_pairs(pairs: DataFrame, short: DataFrame, similarity: float) -> Da
     near = min(linkable, int(values * max(0.0, 2 * similarity - 1) * 0.8))
     return (
         pairs.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b")
-        .select("a", "b", "x", "y").mapInArrow(_sorted_out(near, linkable), "a long, b long, linkable boolean")
+        .select("a", "b", "at", "x", "y").mapInArrow(_sorted_out(near, linkable), "a long, b long, at long, linkable boolean")
     )
 
 
 def candidate_pairs(classes: DataFrame, components: DataFrame, trees: range, reach: int) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of neighbours in any of ``trees`` that no component joins yet.
+    """Distinct pairs ``(a, b, at)`` of neighbours in any of ``trees`` that no component joins yet.
+    ``at`` tells roughly where in the order a pair stands.
 
     ``classes`` has rows ``(id, signature, n_shingles)``.  Equal keys are in the order
     of their sizes, since of documents that share one passage the shortest are most alike.
@@ -230,18 +233,18 @@ def candidate_pairs(classes: DataFrame, components: DataFrame, trees: range, rea
     ).select("tree", F.expr(f"substring(signature, tree * {size} + 1, {size})").alias("key"), "n_shingles", "id", "own")
     # The id is part of the order, so a range of equal signatures can be split.
     order = ["tree", "key", "n_shingles", "id"]
-    schema = "a long, b long, tree int, key binary, id long, own long"
+    schema = "a long, b long, at long, tree int, key binary, id long, own long"
     found = settled(
         keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(reach), schema), "neighbours"
     )
     # A few rows for each task of the step above.
     ends = found.filter("a IS NULL").select("tree", "key", "id", "own").distinct()
     across = ends.coalesce(1).sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours(reach), schema)
-    return found.union(across).filter("a IS NOT NULL").select("a", "b").distinct()
+    return found.union(across).filter("a IS NOT NULL").groupBy("a", "b").agg(F.min("at").alias("at"))
 
 
 def rare_value_pairs(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a MinHash value which at most ``RARE`` rows have.
+    """Distinct pairs ``(a, b, at)`` that share a MinHash value which at most ``RARE`` rows have.
 
     Where a passage gives thousands of documents the same long prefixes, the order
     within them is a matter of chance.  Real copies also share values from outside
@@ -253,8 +256,8 @@ def rare_value_pairs(classes: DataFrame, components: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("held").alias("x"), F.max("held").alias("y")
     )
     return shared.filter(F.col("n").between(2, RARE) & (F.col("x.own") != F.col("y.own"))).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")
-    ).distinct()
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), "value"
+    ).groupBy("a", "b").agg(F.min("value").alias("at"))
 
 
 def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -279,7 +282,7 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
         needed = wanted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = settled(among(texts, "id", needed).mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets")
         full = wanted.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        return settled(full.select("a", "b", "x", "y").mapInArrow(_linked(similarity), "a long, b long"), "linked")
+        return settled(full.select("a", "b", "at", "x", "y").mapInArrow(_linked(similarity), "a long, b long, at long"), "linked")
 
     def plausible(found: DataFrame) -> DataFrame:
         return settled(plausible_pairs(found, short, similarity), "plausible")
@@ -292,9 +295,9 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
         else:
             pairs = rare_value_pairs(classes, components)
         known = plausible(pairs.join(tested, ["a", "b"], "left_anti"))
-        found = confirmed(known.filter("linkable").select("a", "b"))
+        found = confirmed(known.filter("linkable").drop("linkable"))
         components = merged(components, found)
-        links, tested, start = links.union(found), tested.union(known.select("a", "b")), start + trees
+        links, tested, start = links.union(found.select("a", "b")), tested.union(known.select("a", "b")), start + trees
     near = tested.union(tested.select("b", "a")).toDF("id", "other")
     while True:
         own, others = components.withColumnRenamed("component", "own"), components.toDF("other", "theirs")
@@ -316,22 +319,24 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
         )
         if fresh.isEmpty():
             return components
-        found = confirmed(plausible(fresh).filter("linkable").select("a", "b"))
+        found = confirmed(plausible(fresh.withColumn("at", F.col("a"))).filter("linkable").drop("linkable"))
         if found.isEmpty():
             return components
-        links, tested = links.union(found), tested.union(fresh)
+        links, tested = links.union(found.select("a", "b")), tested.union(fresh)
         components = merged(components, found)
 
 
 def merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """``components`` (rows ``(id, component)``) after joining the ends of ``links``."""
+    if links.isEmpty():
+        return components
     ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
     members = settled(
         components.union(ends.select("id", F.col("id").alias("component")).distinct().join(components, "id", "left_anti")),
         "members",
     )
     between = links.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").filter("x <> y")
-    joined = connected(between.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    joined = connected(between.select(F.col("x").alias("a"), F.col("y").alias("b"), "at"))
     return settled(
         members.join(joined.toDF("component", "lowest"), "component", "left")
         .select("id", F.coalesce("lowest", "component").alias("component")),
@@ -339,16 +344,34 @@ def merged(components: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same connections as the links ``(a, b)`` of one task, each id linked with the smallest one it reaches there."""
+    parents: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parents[node]) != node:
+            parents[node] = node = parents[above]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            low, high = sorted((top(parents.setdefault(a, a)), top(parents.setdefault(b, b))))
+            parents[high] = low
+    nodes = list(parents)
+    yield pa.RecordBatch.from_pydict({"a": pa.array(nodes, pa.int64()), "b": pa.array([top(x) for x in nodes], pa.int64())})
+
+
 def connected(links: DataFrame) -> DataFrame:
-    """Rows ``(id, component)`` for every id in ``links`` (``a``, ``b``):
+    """Rows ``(id, component)`` for every id in ``links`` (``a``, ``b``, ``at``):
     ``component`` is the smallest id that can be reached.
 
-    Every round passes the smallest label to the neighbours and then follows
-    each label to its own label, which halves the length of long chains.
+    Links from one stretch of a sorted order form long chains.  Each task first
+    joins those of its own stretch, told by ``at``.  Every round then passes the
+    smallest label to the neighbours and follows each label to its own label,
+    which halves the length of the chains that are left.
     """
-    edges = settled(
-        links.select("a", "b").union(links.select("b", "a")).toDF("id", "other"), "links"
-    )
+    links = settled(links.repartitionByRange("at").select("a", "b").mapInArrow(_stars, "a long, b long"), "stars")
+    edges = settled(links.union(links.select("b", "a")).toDF("id", "other").distinct(), "links")
     labels = settled(
         edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels"
     )
