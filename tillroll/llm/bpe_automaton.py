@@ -194,7 +194,8 @@ def tokenise(
     special tokens become those tokens.  Returns ``id_col``, ``n_tokens``,
     ``ids`` (little-endian unsigned 32-bit numbers; left out without
     ``keep_ids``), ``ids_sha256`` and ``decoded_sha256``.  Null texts count as
-    empty and have no tokens.  Repeated rows give repeated results.
+    empty and have no tokens.  Repeated rows give repeated results, and an empty
+    table gives an empty one.
     """
     # A vocabulary is a few MB whatever the size of the corpus.
     automaton = docs.sparkSession.sparkContext.broadcast(MergeAutomaton.compiled(json.loads(vocabulary)))

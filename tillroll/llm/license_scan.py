@@ -207,7 +207,8 @@ def scan_licences(
     of templates of which at least ``cover`` is there), both sorted and joined
     by commas, ``score`` (1 with a phrase, else the best template coverage) and
     ``spans`` (``label:first word-last word`` of each place of a template).  Null
-    texts count as empty; repeated rows give repeated results.
+    texts count as empty; repeated rows give repeated results, and an empty table
+    gives an empty one.
     """
     # The automaton has the size of the templates, whatever the corpus.
     automaton = docs.sparkSession.sparkContext.broadcast(LicenceAutomaton(phrases, templates, shortest, gap, cover))

@@ -34,7 +34,7 @@ from tillroll.llm.stages import settled, slices
 
 TREES = 16
 DEPTH = 6  # MinHash values in the part of the signature that orders one tree
-WAVES = ((1, 1), (1, 1), (4, 3), (10, 3))  # trees of each wave, and how many neighbours a row has in them
+WAVES = ((2, 1), (14, 3))  # trees of each wave, and how many neighbours a row has in them
 RARE = 4  # documents that may share a MinHash value for it to count as rare
 WORDS_AT_ONCE = 4096
 LONGEST_WORD = 256  # bytes; a longer word counts by its digest, which bounds the tables below
@@ -244,7 +244,7 @@ def candidate_pairs(classes: DataFrame, components: DataFrame, trees: range, rea
 
 
 def rare_value_pairs(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b, at)`` that share a MinHash value which at most ``RARE`` rows have.
+    """Pairs ``(a, b, at)`` that share a MinHash value which at most ``RARE`` rows have.
 
     Where a passage gives thousands of documents the same long prefixes, the order
     within them is a matter of chance.  Real copies also share values from outside
@@ -256,17 +256,17 @@ def rare_value_pairs(classes: DataFrame, components: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("held").alias("x"), F.max("held").alias("y")
     )
     return shared.filter(F.col("n").between(2, RARE) & (F.col("x.own") != F.col("y.own"))).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), "value"
-    ).groupBy("a", "b").agg(F.min("value").alias("at"))
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("value").alias("at")
+    )
 
 
 def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Rows ``(id, component)`` of the linked ones among ``classes``, rows
     ``(id, signature, short, n_shingles)``, confirmed on full sets.
 
-    The trees come in waves.  The first ones only pair each row with the next, which
-    joins most of a large group with about one link a document; later waves look
-    further, but only between components, and the last one follows rare values.
+    The trees come in waves.  The first one only pairs each row with the next, which
+    joins most of a large group with a link or two a document; the second looks
+    further, but only between components, and also follows rare values.
 
     Many edited copies of one text can be unlike each other, though each is
     linked with the original, and then hide it from some of them in every
@@ -289,11 +289,10 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
 
     nothing = classes.sparkSession.createDataFrame([], "a long, b long")
     components, links, tested, start = nothing.toDF("id", "component"), nothing, nothing, 0
-    for trees, reach in (*WAVES, (0, 0)):
-        if trees:
-            pairs = candidate_pairs(classes, components, range(start, start + trees), reach)
-        else:
-            pairs = rare_value_pairs(classes, components)
+    for trees, reach in WAVES:
+        pairs = candidate_pairs(classes, components, range(start, start + trees), reach)
+        if start:
+            pairs = pairs.union(rare_value_pairs(classes, components)).groupBy("a", "b").agg(F.min("at").alias("at"))
         known = plausible(pairs.join(tested, ["a", "b"], "left_anti"))
         found = confirmed(known.filter("linkable").drop("linkable"))
         components = merged(components, found)

@@ -81,10 +81,20 @@ LEXICAL = ["f_length", "f_depth", "f_digits", "f_entropy", "f_parameters"]
 GROUPS = ["top", "site", "folder"]
 
 
-def _with_shares(urls: DataFrame, shares: dict[str, DataFrame], overall: float) -> DataFrame:
-    """Adds the blocked share of each group."""
-    joined = reduce(lambda df, name: df.join(shares[name], name, "left"), GROUPS, urls)
-    filled = joined.withColumns({f"s_{x}": F.coalesce(f"s_{x}", F.lit(overall)) for x in GROUPS})
+def _with_shares(urls: DataFrame, groups: dict[str, DataFrame], overall: float, labelled: bool = False) -> DataFrame:
+    """Adds the blocked share of each group.
+
+    The share of a ``labelled`` address leaves out its own label, which the trees
+    would otherwise learn to read from it.
+    """
+    joined = reduce(lambda df, name: df.join(groups[name], name, "left"), GROUPS, urls)
+    own, label = (1, F.col("label")) if labelled else (0, F.lit(0.0))
+
+    def share(name: str) -> Column:
+        blocked, known = F.coalesce(f"b_{name}", label), F.coalesce(f"n_{name}", F.lit(own))
+        return (blocked - label + PRIOR * overall) / (known - own + PRIOR)
+
+    filled = joined.withColumns({f"s_{x}": share(x) for x in GROUPS})
     return VectorAssembler(inputCols=[*LEXICAL, *[f"s_{x}" for x in GROUPS]], outputCol="features").transform(filled)
 
 
@@ -105,7 +115,8 @@ def judge_urls(
     (``allow`` or ``block``) and ``block_score``, the trees' probability.  Null
     addresses and those without ``://`` have an empty host and path.  Without
     labelled addresses of both kinds, the score is the overall blocked share
-    (0 without any).  Repeated rows give repeated results.
+    (0 without any).  Repeated rows give repeated results,
+    and an empty table gives an empty one.
     """
     urls = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")
@@ -123,18 +134,18 @@ def judge_urls(
 
     judged = _lexical(urls)
     if 0 < counts["blocked"] < counts["n"]:
-        shares = {
+        groups = {
             name: settled(
-                labelled.groupBy(name).agg(((F.sum("label") + PRIOR * overall) / (F.count("*") + PRIOR)).alias(f"s_{name}")),
+                labelled.groupBy(name).agg(F.sum("label").alias(f"b_{name}"), F.count("*").alias(f"n_{name}")),
                 f"blocked-by-{name}",
             )
             for name in GROUPS
         }
         some = settled(labelled.orderBy(F.xxhash64("url"), "url").limit(sample), "training-urls")
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(
-            _with_shares(some, shares, overall).select("features", "label")
+            _with_shares(some, groups, overall, labelled=True).select("features", "label")
         )
-        judged = model.transform(_with_shares(judged, shares, overall)).withColumn(
+        judged = model.transform(_with_shares(judged, groups, overall)).withColumn(
             "block_score", vector_to_array("probability")[1]
         )
     else:
