@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.stages import ascii_lower, settled
 
 MASK = "\u0001"
+SHORT_PAGE = 20_000
 
 
 def host_of(url: Column) -> Column:
@@ -21,17 +22,18 @@ def host_of(url: Column) -> Column:
     return F.coalesce(ascii_lower(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)), F.lit(""))
 
 
-def _masked(html: Column, opening: str, closing: str, sign: str | None = None) -> Column:
+def _masked(html: Column, opening: str, closing: str) -> Column:
     """``html`` with ``MASK`` for each ``<`` before ``opening`` that no ``closing`` follows.
 
     Such an opening hides nothing, but a pattern would follow each one to the
-    end of the page.  Pages without ``sign``, by default an opening, are left alone.
+    end of the page.  On a page of up to ``SHORT_PAGE`` characters that costs less
+    than this search, and the lines are the same either way.
     """
     def masked(page: Column) -> Column:
         closed = F.regexp_extract(page, f"(?is)^.*{closing}", 0)
         rest = F.substring(page, F.length(closed) + 1, F.length(page))
         whole = F.concat(closed, F.regexp_replace(rest, f"(?i)<(?={opening})", MASK))
-        return F.when(page.rlike(sign or f"(?i)<{opening}"), whole).otherwise(page)
+        return F.when(F.length(page) > SHORT_PAGE, whole).otherwise(page)
 
     return F.transform(F.array(html), masked)[0]
 
@@ -43,7 +45,7 @@ def html_lines(html: Column) -> Column:
     for opening, closing in (("!--", "-->"), ("script", r"</script\s*>"), ("style", r"</style\s*>")):
         seen = _masked(seen, opening, closing)
     seen = F.regexp_replace(seen, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    seen = _masked(F.replace(seen, F.lit(MASK), F.lit("<")), "", ">", r"<[^>]*\z")
+    seen = _masked(F.replace(seen, F.lit(MASK), F.lit("<")), "", ">")
     seen = F.regexp_replace(
         seen, r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|nav|article|section|header|footer|title|head|body)\b[^>]*|br\b[^>]*)>", "\n"
     )
