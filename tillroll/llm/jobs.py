@@ -16,6 +16,7 @@ from tillroll.llm.license_scan import scan_licences
 from tillroll.llm.lexical_search import build_segments, search
 from tillroll.llm.merkle_manifest import folded_root, leaf_hash, merkle_manifest, siblings_text
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.repeated_passages import drop_repeated_passages
 from tillroll.llm.site_lines import drop_site_lines
 from tillroll.llm.stages import ascii_lower
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
@@ -89,6 +90,15 @@ def text_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_texts(read_table(spark, sf_dir, "documents"), held_out=_in_fold(7, 2))
 
 
+def repeated_passages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    spans = F.col("spans")
+    return drop_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def lexical_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     segments = build_segments(read_table(spark, sf_dir, "documents"))
