@@ -15,6 +15,8 @@ document with a smaller id.  Equal strings meet without a sort of the corpus:
 A part sends each distinct stretch once, however many documents hold it.  An
 anchor with very many stretches, such as the edge of a passage that a third of
 the documents quote, is cut into single windows, which spread over all buckets.
+So is a stretch of more than ``SPAN`` windows, which only text that repeats itself
+can have: it holds few different windows.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ SPAN = 50
 GRAM = 16
 PART_BYTES = 4 << 20  # text in one part
 CHUNK = 1 << 18  # bytes hashed at a time
-WIDE = 2000  # stretches of one anchor from which they are cut into windows
+WIDE = 8000  # stretches of one anchor from which they are cut into windows; about a bucketful
 BUCKETS_PER_PART = 8
+LONG = 65535
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -115,13 +118,15 @@ def _range_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
 
 def _list_anchors(table: pa.Table, bits: int) -> pa.Table:
     """The distinct anchors of a part by hash range.  ``uses`` is 0 for an anchor
-    of one document, else its number of stretches, at most 255."""
+    of one document, else its number of stretches, and ``LONG`` for an anchor with
+    a stretch of more than ``SPAN`` windows."""
     part = Part(table)
     keys, first, counts = np.unique(part.keys, return_index=True, return_counts=True)
     last = len(part.keys) - 1 - np.unique(part.keys[::-1], return_index=True)[1]
     ids = np.array([-1 if i is None else i for i in part.ids], np.int64)
     several = ids[part.docs[first]] != ids[part.docs[last]]
-    uses = np.where(several, np.minimum(counts, 255), 0).astype(np.uint8)
+    uses = np.where(several, np.minimum(counts, LONG - 1), 0).astype(np.uint16)
+    uses[np.searchsorted(keys, part.keys[part.counts > SPAN])] = LONG
     bounds, number = _range_bounds(keys, bits), table["part"][0].as_py()
     return _rows(ANCHOR_ROWS, [
         (number, r, keys[a:b].tobytes(), uses[a:b].tobytes())
@@ -131,13 +136,13 @@ def _list_anchors(table: pa.Table, bits: int) -> pa.Table:
 
 def _judge_anchors(table: pa.Table, wide: int) -> pa.Table:
     """For each part's anchors in one range: 0 if only one document has it, 2 if
-    it has more than ``wide`` stretches, else 1."""
+    it has more than ``wide`` stretches or a long one, else 1."""
     lists = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    uses = np.frombuffer(b"".join(table["uses"].to_pylist()), np.uint8)
+    uses = np.frombuffer(b"".join(table["uses"].to_pylist()), np.uint16)
     _, which, parts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     total = np.bincount(which, np.maximum(uses, 1))
     repeated = (parts > 1) | (np.bincount(which, uses) > 0)
-    states = np.where(repeated, np.where(total > wide, 2, 1), 0).astype(np.uint8)[which]
+    states = np.where(repeated, np.where(total > min(wide, LONG - 1), 2, 1), 0).astype(np.uint8)[which]
     ends = np.cumsum([len(k) for k in lists])
     pieces = [s.tobytes() for s in np.split(states, ends[:-1])]
     return _rows(STATE_ROWS, list(zip(table["part"].to_pylist(), table["range"].to_pylist(), pieces)))
@@ -155,20 +160,21 @@ def _send_stretches(table: pa.Table, states: pa.Table, bits: int, buckets: int)
     state = state[which]
     seen, packed = set(), {}
 
-    def send(bucket: int, start: int, count: int, doc: int) -> None:
+    def send(start: int, count: int, doc: int, bucket: int | None = None) -> None:
         text = part.text(start, count)
         if text not in seen:  # documents ascend by id, so the first one owns the text
             seen.add(text)
+            bucket = zlib.crc32(text) % buckets if bucket is None else bucket
             packed.setdefault(bucket, []).append((start, count, part.ids[doc], text))
 
     chosen = np.flatnonzero(state)
     columns = (part.starts, part.counts, part.docs, state, part.keys % np.uint64(buckets))
     for start, count, doc, kind, bucket in zip(*(c[chosen].tolist() for c in columns)):
         if kind == 1:
-            send(bucket, start, count, doc)
+            send(start, count, doc, bucket)
         else:
             for at in range(start, start + count):
-                send(zlib.crc32(part.text(at, 1)) % buckets, at, 1, doc)
+                send(at, 1, doc)
     number = table["part"][0].as_py()
     return _rows(STRETCH_ROWS, [
         (bucket, number, *(np.array(c, np.int64).tobytes() for c in (starts, counts, owners)), b"".join(texts))
@@ -177,22 +183,29 @@ def _send_stretches(table: pa.Table, states: pa.Table, bits: int, buckets: int)
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes of ``symbols`` (0 to 256) in ascending order, by prefix doubling."""
+    """The suffixes of ``symbols`` (0 to 256) in ascending order.
+
+    Prefix doubling: after the first sort, only suffixes that still tie are
+    sorted again, by the rank of what follows their equal prefix.
+    """
     n, width = len(symbols), 7
     padded = np.append(symbols.astype(np.int64), np.zeros(width, np.int64))
     key = np.zeros(n, np.int64)
     for i in range(width):
         key = (key << 9) | padded[i : i + n]
+    order = np.argsort(key)
+    key, slots = key[order], np.arange(n)
+    rank = np.zeros(n + 1, np.int64)  # of a group: its first place, from 1; the end of the text ranks 0
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        ranks = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
-        if ranks[-1] == n or width >= n:
+        first = np.append(True, key[1:] != key[:-1])
+        rank[order[slots]] = np.maximum.accumulate(np.where(first, slots, 0)) + 1
+        slots = slots[~(first & np.append(first[1:], True))]
+        if not len(slots):
             return order
-        rank = np.empty(n, np.int64)
-        rank[order] = ranks
-        key = rank * (n + 1)
-        key[:-width] += rank[width:]
+        tied = order[slots]
+        key = rank[tied] * (n + 1) + rank[np.minimum(tied + width, n)]
+        again = np.argsort(key)
+        order[slots], key = tied[again], key[again]
         width *= 2
 
 
@@ -230,8 +243,10 @@ def window_owners(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     shared = np.zeros(len(heads), np.int64)
     shared[1:] = _common_lengths(symbols, order[heads[1:] - 1], order[heads[1:]])
 
-    samples = np.argsort(order[heads])
-    places, shared = order[heads][samples], shared[samples]
+    sampled = np.full(len(symbols), -1)
+    sampled[order[heads]] = shared
+    places = np.flatnonzero(sampled >= 0)
+    shared = sampled[places]
     gaps = np.diff(np.append(places, len(symbols)))
     matching = np.repeat(shared + places, gaps) - np.arange(len(symbols))
 
