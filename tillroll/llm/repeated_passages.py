@@ -177,7 +177,8 @@ def _send_stretches(table: pa.Table, states: pa.Table, bits: int, buckets: int)
                 send(at, 1, doc)
     number = table["part"][0].as_py()
     return _rows(STRETCH_ROWS, [
-        (bucket, number, *(np.array(c, np.int64).tobytes() for c in (starts, counts, owners)), b"".join(texts))
+        (bucket, number, *(np.array(c, np.int64).tobytes() for c in (starts, counts, owners)),
+         pa.compress(b"".join(texts), codec="zstd", asbytes=True))
         for bucket, (starts, counts, owners, texts) in ((b, zip(*rows)) for b, rows in packed.items())
     ])
 
@@ -262,9 +263,10 @@ def _find_owners(table: pa.Table) -> pa.Table:
     held, rows = {}, []
     for row in table.to_pylist():
         counts, owners = np.frombuffer(row["counts"], np.int64), np.frombuffer(row["owners"], np.int64)
-        texts, at = [], 0
+        size = int(counts.sum()) + len(counts) * (SPAN - 1)
+        packed, texts, at = pa.decompress(row["texts"], size, codec="zstd", asbytes=True), [], 0
         for count, owner in zip(counts.tolist(), owners.tolist()):
-            text = row["texts"][at : at + count + SPAN - 1]
+            text = packed[at : at + count + SPAN - 1]
             at += len(text)
             held[text] = min(owner, held.get(text, owner))
             texts.append(text)
