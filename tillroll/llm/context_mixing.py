@@ -1,13 +1,17 @@
-"""Language-model scores by logistic context mixing.
+"""Language-model scores by online logistic context mixing.
 
 Texts are predicted byte by byte, and each byte as a path of yes-no decisions in
 a code tree in which frequent bytes have short paths.  For each decision there
-are several predictors: one for each length of the preceding context, with the
-context hashed to a slot that counted the answers in the training texts.  The
-predictions are added in the logistic domain with weights; which set of weights
-applies depends on how many contexts are known.  While a text is read, the
-weights follow what predicted it well so far.  The bits of all decisions give
-the probability of the text.
+are several predictors.  One stands for each length of the preceding context, with
+the context hashed to a slot that counted the answers in the training texts.
+Another follows the text itself: where the last bytes stood before in it, the byte
+that came next is expected again.  The predictions are added in the logistic domain
+with weights; which set of weights applies depends on how many contexts are known.
+
+While a text is read, its own corrections of the weights follow what predicted it
+well so far, every few dozen bytes.  A last step refines the mixed prediction: each
+text also learns how far to trust it.  The bits of all decisions give the
+probability of the text.
 
 A plain word model stands beside it: smoothed relative frequencies of words.
 """
@@ -29,7 +33,12 @@ from tillroll.llm.stages import settled, slices
 ORDERS = (2, 3, 5)  # bytes of context
 SLOT_BITS = 20
 END = 255  # never part of UTF-8; ends each text and stands before it
-PIECE = 1 << 12  # bytes that are handled at once, between two updates of the weights
+STEP = 32  # bytes between two updates of the weights, more once a text is long
+TOGETHER = 1 << 19  # bytes of the texts that are read side by side
+REPEATED = 6  # bytes that must stand earlier in a text for it to predict itself
+GATES = 4  # sets of weights
+START_WEIGHT = 0.4  # of each predictor, until a text has shown what suits it
+BRAKE = 60  # decisions that an update counts for more than it saw, so that few of them change little
 SLICE = 1 << 15  # counters sent in one row
 
 
@@ -60,112 +69,185 @@ class ByteCode:
         sizes = np.array([len(x) for x in paths])
         return cls(sizes, np.cumsum(sizes) - sizes, np.array([x for p in paths for x in reversed(p)], np.uint32))
 
-    def decisions(self, data: np.ndarray, first: int, sizes: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-        """For the bytes of ``data`` from ``first`` on: the slots of each
-        context length, and the turns.  ``sizes`` may leave bytes out with 0."""
-        own = data[first:]
-        sizes = self.sizes[own] if sizes is None else sizes
-        places = np.repeat(np.arange(len(own)), sizes)
-        starts = self.starts[own] - np.cumsum(sizes) + sizes
-        steps = self.steps.take(np.arange(len(places)) + starts.take(places, mode="clip"), mode="clip")
+    def decisions(self, data: np.ndarray, places: np.ndarray, expected: np.ndarray | None = None) -> Decisions:
+        """The decisions for the bytes at ``places`` of ``data``."""
+        own = data[places]
+        sizes = self.sizes[own]
+        ends = np.cumsum(sizes)
+        byte = np.repeat(np.arange(len(own)), sizes)
+        number = np.arange(len(byte))
+        steps = self.steps.take((self.starts[own] - ends + sizes).take(byte, mode="clip") + number, mode="clip")
         nodes = (steps >> np.uint32(1)) * np.uint32(0x85EBCA6B)
         context, slots = np.zeros(len(own), np.uint32), []
         for back in range(1, max(ORDERS) + 1):
-            context = (context + data[first - back : len(data) - back] + np.uint32(1)) * np.uint32(0x9E3779B1)
+            context = (context + data[places - back] + np.uint32(1)) * np.uint32(0x9E3779B1)
             context ^= context >> np.uint32(15)
             if back in ORDERS:
-                mixed = (context.take(places, mode="clip") ^ nodes) * np.uint32(0xC2B2AE35)
-                slots.append((mixed >> np.uint32(32 - SLOT_BITS)).astype(np.intp))
-        return slots, steps & np.uint32(1)
+                mixed = (context.take(byte, mode="clip") ^ nodes) * np.uint32(0xC2B2AE35)
+                slots.append(mixed >> np.uint32(32 - SLOT_BITS))
+        right = None
+        if expected is not None:
+            # Nodes have one depth each, so beyond the end of the expected byte's path none is equal.
+            others = self.steps.take((self.starts[expected] - ends + sizes).take(byte, mode="clip") + number, mode="clip") ^ steps
+            right = (others == 0).astype(np.float32) - (others == 1)
+        return Decisions(slots, steps & np.uint32(1), byte, ends, right)
+
+
+@dataclass
+class Decisions:
+    """Yes-no decisions: their slots for each context length, the turns taken, the
+    number of the byte that each belongs to, where each byte's decisions end, and
+    whether an expected byte has the same turn (1), the other one (-1) or neither."""
+
+    slots: list[np.ndarray]
+    turns: np.ndarray
+    byte: np.ndarray
+    ends: np.ndarray
+    right: np.ndarray | None
+
+
+_BEFORE = bytes([END]) * REPEATED
+
+
+class SideBySide:
+    """Texts that are read together, the longest first, each with its end."""
+
+    def __init__(self, texts: list[bytes]):
+        self.order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        self.sizes = np.array([len(texts[i]) + 1 for i in self.order])
+        self.data = np.frombuffer(b"".join([_BEFORE + texts[i] + _BEFORE[:1] for i in self.order]), np.uint8)
+        self.firsts = np.cumsum(self.sizes + len(_BEFORE)) - self.sizes
+
+    def places(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where bytes ``start`` to ``end`` of each text stand, and how many each text has of them."""
+        reached = np.searchsorted(-self.sizes, -start)
+        lengths = np.minimum(self.sizes[:reached], end) - start
+        shifts = self.firsts[:reached] + start - np.cumsum(lengths) + lengths
+        return np.repeat(shifts, lengths) + np.arange(lengths.sum()), lengths
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte the one that followed when the bytes before it last stood in
+        the same text, and how sure that is (0: they never did).
+
+        A text longer than ``TOGETHER`` bytes looks back within pieces of that size.
+        """
+        follower, strength = np.zeros(len(self.data), np.uint8), np.zeros(len(self.data), np.float32)
+        owner = np.zeros(len(self.data), np.uint64)
+        owner[self.firsts - len(_BEFORE)] = 1
+        owner = np.cumsum(owner, out=owner)
+        for start in range(0, len(self.data), 2 * TOGETHER):
+            data = self.data[start : start + 2 * TOGETHER].astype(np.uint64)
+            if len(data) <= REPEATED:
+                continue
+            bits, size = np.uint64(len(data).bit_length()), len(data) - REPEATED
+            pairs = data[:-1] << np.uint64(8) | data[1:]
+            last = pairs[:size] << np.uint64(32) | pairs[2 : 2 + size] << np.uint64(16) | pairs[4 : 4 + size]
+            last = (last + (owner[start + REPEATED : start + len(data)] << np.uint64(48))) * np.uint64(0x9E3779B97F4A7C15)
+            # Sorted by hash and then by place, so that equal neighbours are successive occurrences.
+            keys = np.sort((last >> bits << bits) | np.arange(REPEATED, len(data), dtype=np.uint64))
+            at = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+            same = np.flatnonzero(keys[1:] >> bits == keys[:-1] >> bits)
+            before = np.zeros(len(data), np.int64)
+            before[at[same + 1]] = at[same]
+            before[1:][data[:-1] == END] = 0  # nothing precedes the first byte of a text
+            number = np.arange(len(data))
+            broken = np.ones(len(data), bool)
+            broken[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] == 0)
+            run = number - np.maximum.accumulate(np.where(broken, number, 0))
+            follower[start : start + len(data)] = self.data[start + before]
+            strength[start : start + len(data)] = np.where(before > 0, np.log2(np.minimum(run, 62) + 2), 0)
+        return follower, strength
+
+
+def _groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in their order, in groups of about ``TOGETHER`` bytes; a longer text stands alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text) + len(_BEFORE) + 1
+    if group:
+        yield group
 
 
-_BEFORE = np.full(max(ORDERS), END, np.uint8)
+def _stretches(longest: int) -> Iterator[tuple[int, int]]:
+    """Where reading stops to learn: every ``STEP`` bytes, later after each further 32nd of the text so far."""
+    start = 0
+    while start < longest:
+        end = start + min(max(STEP, start // 32), 1 << 14)
+        yield start, end
+        start = end
 
 
 def _count_contexts(code: ByteCode, texts: Iterable[bytes]) -> np.ndarray:
     """How often each slot saw each turn: ``[context length, slot * 2 + turn]``."""
     counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), np.uint32)
-    waiting: list[list[np.ndarray]] = []
-    size = 0
-
-    def add() -> None:
-        for own, found in zip(counts, zip(*waiting, strict=True), strict=True):
-            own += np.bincount(np.concatenate(found), minlength=len(own)).astype(np.uint32)
-        waiting.clear()
-
-    for text in texts:
-        for slots, turns in _pieces(code, text):
-            waiting.append([2 * slot + turns for slot in slots])
-            size += len(turns)
-            if size > 1 << 22:
-                add()
-                size = 0
-    if waiting:
-        add()
+    for group in _groups(texts):
+        side = SideBySide(group)
+        for start in range(0, side.sizes[0], TOGETHER):
+            found = code.decisions(side.data, side.places(start, start + TOGETHER)[0])
+            for own, slots in zip(counts, found.slots, strict=True):
+                own += np.bincount(slots << np.uint32(1) | found.turns, minlength=len(own)).astype(np.uint32)
     return counts
 
 
-def _pieces(code: ByteCode, text: bytes) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """The decisions of a text and its end, ``PIECE`` bytes at a time."""
-    data = np.concatenate([_BEFORE, np.frombuffer(text, np.uint8), _BEFORE[:1]])
-    for start in range(0, len(text) + 1, PIECE):
-        yield code.decisions(data[start : start + len(_BEFORE) + PIECE], len(_BEFORE))
+def _missed(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss (natural logarithm) and the probability left for the wrong turn, from the logits of the right one."""
+    odds = np.exp(-np.maximum(logits, np.float32(-16)))
+    return np.log1p(odds), odds / (1 + odds)
 
 
 @dataclass
 class MixingModel:
-    """The code tree, the predictors' logits and the starting weights."""
+    """The code tree, and the logit that each slot predicts for each context length."""
 
     code: ByteCode
     logits: np.ndarray
-    weights: np.ndarray
 
-    def bits(self, text: bytes) -> float:
-        """Bits that the model needs for a text and its end."""
-        weights, total = self.weights, 0.0
-        for slots, turns in _pieces(self.code, text):
-            inputs = np.stack([own.take(slot, mode="clip") for own, slot in zip(self.logits, slots, strict=True)])
-            p, weights = _mixed(weights, inputs, turns, 200.0)
-            total -= float(np.log2(p).sum())
-        return total
-
-
-def _mixed(weights: np.ndarray, inputs: np.ndarray, turns: np.ndarray, brake: float) -> tuple[np.ndarray, np.ndarray]:
-    """The probability given to each of ``turns``, and the weights after one
-    damped step towards what would have predicted them.
-
-    How many of the longer contexts are known picks the row of ``weights``.
-    """
-    known = (inputs[1:] != 0).sum(axis=0)
-    gates = (known == np.arange(len(inputs))[:, None]).astype(np.float32)
-    signs = (2 * turns.astype(np.float32) - 1) * inputs
-    p = 1 / (1 + np.exp(-((weights @ signs) * gates).sum(axis=0)))
-    missed = 1 - p
-    up = (gates * missed) @ signs.T
-    down = (gates * (missed * p)) @ (signs * signs).T
-    return np.maximum(p, np.float32(1e-7)), weights + up / (len(inputs) * down + np.float32(brake))
-
-
-def _fit_weights(code: ByteCode, counts: np.ndarray, texts: list[bytes], prior: float) -> np.ndarray:
-    """Starting weights from some training texts, whose own answers are taken
-    out of the counts one at a time."""
-    weights = np.full((len(ORDERS), len(ORDERS)), 0.4, np.float32)
-    for text in 3 * texts:
-        for slots, turns in _pieces(code, text):
-            inputs = np.stack([
-                np.log((own[2 * slot + 1] - turns + prior) / (own[2 * slot] - (1.0 - turns) + prior))
-                for own, slot in zip(counts, slots, strict=True)
-            ]).astype(np.float32)
-            _, weights = _mixed(weights, inputs, turns, 2000.0)
-    return weights
-
-
-def train_mixing(texts: DataFrame, frequencies: np.ndarray, sample: int = 400, longest: int = 20_000, prior: float = 0.4) -> MixingModel:
+    def bits(self, texts: Iterable[bytes]) -> list[float]:
+        """Bits that the model needs for each text and its end."""
+        return [x for group in _groups(texts) for x in self._read(group)]
+
+    def _read(self, texts: list[bytes]) -> list[float]:
+        side = SideBySide(texts)
+        follower, strength = side.repeats()
+        loss = np.zeros(len(texts))
+        weights = np.full((len(ORDERS) + 1, GATES * len(texts)), START_WEIGHT, np.float32)
+        trust = np.ones(len(texts), np.float32)
+        for start, end in _stretches(side.sizes[0]):
+            places, lengths = side.places(start, end)
+            found = self.code.decisions(side.data, places, follower[places])
+            reached = len(lengths)
+            ends = found.ends[np.cumsum(lengths) - 1]
+            decided = np.diff(ends, prepend=0)
+            signs = 2 * found.turns.astype(np.float32) - 1
+            inputs = [logits.take(slots, mode="clip") * signs for logits, slots in zip(self.logits, found.slots, strict=True)]
+            inputs.append(found.right * strength[places].take(found.byte, mode="clip"))
+            # The set of weights follows from whether the longest context is known, and whether the text repeats itself.
+            gates = np.repeat(np.arange(0, GATES * reached, GATES), decided)
+            gates += inputs[-2] != 0
+            gates += 2 * (inputs[-1] != 0)
+            mixed = np.zeros(len(gates), np.float32)
+            for own, x in zip(weights, inputs, strict=True):
+                mixed += own.take(gates, mode="clip") * x
+            lost, missed = _missed(mixed * np.repeat(trust[:reached], decided))
+            firsts, sets = ends - decided, GATES * reached
+            loss[:reached] += np.add.reduceat(lost, firsts)
+            pace = 1 / (np.bincount(gates, minlength=sets) + BRAKE)
+            for own, x in zip(weights, inputs, strict=True):
+                own[:sets] += np.bincount(gates, missed * x, sets) * pace
+            trust[:reached] = np.clip(trust[:reached] + np.add.reduceat(missed * mixed, firsts) / (4 * (decided + BRAKE)), 0.5, 2)
+        bits = np.empty(len(texts))
+        bits[side.order] = loss / np.log(2)
+        return bits.tolist()
+
+
+def train_mixing(texts: DataFrame, frequencies: np.ndarray, prior: float = 0.4) -> MixingModel:
     """Counts the contexts of every row of ``texts`` (``id``, ``text``).
 
     Each task counts its own rows; the counters are then added up in slices.
-    Only the starting weights come from a sample: ``sample`` texts of at most
-    ``longest`` bytes, picked by a hash.
     """
     code = ByteCode.built(frequencies)
     shared = texts.sparkSession.sparkContext.broadcast(code)
@@ -190,10 +272,7 @@ def train_mixing(texts: DataFrame, frequencies: np.ndarray, sample: int = 400, l
     for row in texts.mapInArrow(counted, kinds).repartition("slice").mapInArrow(added, kinds).toLocalIterator():
         counts[row["slice"]] = np.frombuffer(row["counts"], "<u8")
     counts = counts.reshape(len(ORDERS), -1)
-    some = texts.filter(F.octet_length("text") <= longest).orderBy(F.xxhash64("id", "text"), "text").limit(sample).collect()
-    weights = _fit_weights(code, counts, [folded(x["text"]) for x in some], prior)
-    logits = np.ascontiguousarray(np.log((counts[:, 1::2] + np.float32(prior)) / (counts[:, ::2] + np.float32(prior))))
-    return MixingModel(code, logits, weights)
+    return MixingModel(code, np.log((counts[:, 1::2] + np.float32(prior)) / (counts[:, ::2] + np.float32(prior))))
 
 
 def count_words(texts: DataFrame, most: int = 500_000) -> DataFrame:
@@ -224,11 +303,9 @@ def _byte_frequencies(counts: DataFrame) -> np.ndarray:
     def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256)
         for batch in batches:
-            for word, count in zip(batch["word"].to_pylist(), batch["count"].to_pylist(), strict=True):
-                if word is None:
-                    total[END] += count
-                else:
-                    np.add.at(total, np.frombuffer(word[:256] + b" ", np.uint8), count)
+            words = [bytes([END]) if x is None else x + b" " for x in batch["word"].to_pylist()]
+            times = np.repeat(batch["count"].to_numpy(), [len(x) for x in words])
+            total += np.bincount(np.frombuffer(b"".join(words), np.uint8), times, 256)
         yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "count": total})
 
     summed = counts.mapInArrow(added, "byte int, count double").groupBy("byte").agg(F.sum("count").alias("count"))
@@ -238,6 +315,22 @@ def _byte_frequencies(counts: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def _common_words(counts: DataFrame, most: int) -> DataFrame:
+    """Rows ``(word, log10(count + 1))`` of the most common words, at most ``most`` of them.
+
+    A histogram of the counts, with a few hundred bars at most, tells from which
+    count on there are few enough.
+    """
+    words = counts.filter("word IS NOT NULL").withColumn("bar", F.floor(16 * F.log2("count")))
+    room, lowest = most, None
+    for bar, size in sorted(words.groupBy("bar").count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        lowest = bar
+    return words.filter(F.col("bar") >= F.lit(lowest)).select("word", F.log10(F.col("count") + 1))
+
+
 def score_texts(
     docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 200_000
 ) -> DataFrame:
@@ -249,8 +342,8 @@ def score_texts(
     ``bits_per_byte``.  Null texts count as empty.  Repeated rows count and are
     scored each; a null ``held_out`` counts as false.
 
-    Counts of the ``frequent`` most common words reach every task; all other
-    words of a text meet their counts in a join.
+    Counts of at most ``frequent`` of the most common words reach every task; all
+    other words of a text meet their counts in a join.
     """
     texts = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
@@ -261,17 +354,18 @@ def score_texts(
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     train_tokens, vocabulary = totals["n"], totals["v"]
     ends = (counts.filter("word IS NULL").first() or {"count": 0})["count"]
-    common = counts.filter("word IS NOT NULL").orderBy(F.desc("count"), "word").limit(frequent).toPandas()
-    known = dict(zip(map(bytes, common["word"]), np.log10(common["count"].to_numpy(float) + 1).tolist(), strict=True))
+    known = {bytes(word): log for word, log in _common_words(counts, frequent).collect()}
     model = train_mixing(training, _byte_frequencies(counts))
     shared = docs.sparkSession.sparkContext.broadcast((known, model))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, mixing = shared.value
         for batch in slices(batches):
-            n_tokens, sums, bits, sizes = [], [], [], []
+            n_tokens, sums, sizes = [], [], []
             offsets, words, times = [0], [], []
-            for text in map(folded, batch["text"].to_pylist()):
+            texts = [folded(x) for x in batch["text"].to_pylist()]
+            bits = mixing.bits(texts)
+            for text in texts:
                 own = text.split()
                 rare = Counter([x for x in own if x not in logs])
                 words += rare
@@ -279,7 +373,6 @@ def score_texts(
                 offsets.append(len(words))
                 n_tokens.append(len(own) + 1)
                 sums.append(sum([logs[x] for x in own if x in logs]))
-                bits.append(mixing.bits(text))
                 sizes.append(len(text) + 1)
             pairs = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield batch.select(["row", "id", "held_out"]).append_column("n_tokens", pa.array(n_tokens, pa.int64())).append_column(
