@@ -6,9 +6,10 @@ are several predictors.  One stands for each length of the preceding context, wi
 the context hashed to a slot that counted the answers in the training texts.
 Another follows the text itself: where the last bytes stood before in it, the byte
 that came next is expected again.  The predictions are added in the logistic domain
-with weights; which set of weights applies depends on how many contexts are known.
+with weights; which set of weights applies depends on how long the text has repeated
+itself.
 
-While a text is read, its own corrections of the weights follow what predicted it
+While a text is read, its own weights follow what predicted it
 well so far, every few dozen bytes.  A last step refines the mixed prediction: each
 text also learns how far to trust it.  The bits of all decisions give the
 probability of the text.
@@ -36,7 +37,7 @@ END = 255  # never part of UTF-8; ends each text and stands before it
 STEP = 32  # bytes between two updates of the weights, more once a text is long
 TOGETHER = 1 << 19  # bytes of the texts that are read side by side
 REPEATED = 6  # bytes that must stand earlier in a text for it to predict itself
-GATES = 4  # sets of weights
+GATES = 3  # sets of weights: for text that repeats nothing, a little, or a long passage of its own
 START_WEIGHT = 0.4  # of each predictor, until a text has shown what suits it
 BRAKE = 60  # decisions that an update counts for more than it saw, so that few of them change little
 SLICE = 1 << 15  # counters sent in one row
@@ -89,7 +90,7 @@ class ByteCode:
         if expected is not None:
             # Nodes have one depth each, so beyond the end of the expected byte's path none is equal.
             others = self.steps.take((self.starts[expected] - ends + sizes).take(byte, mode="clip") + number, mode="clip") ^ steps
-            right = (others == 0).astype(np.float32) - (others == 1)
+            right = _RIGHT.take(others, mode="clip")
         return Decisions(slots, steps & np.uint32(1), byte, ends, right)
 
 
@@ -106,6 +107,8 @@ class Decisions:
     right: np.ndarray | None
 
 
+_RIGHT = np.array([1, -1, 0], np.float32)  # for equal steps, for the other turn at one node, and for other nodes
+_SURE = np.log2(np.arange(2, 65)).astype(np.float32)  # by how many bytes in a row continued a repeat
 _BEFORE = bytes([END]) * REPEATED
 
 
@@ -155,7 +158,7 @@ class SideBySide:
             broken[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] == 0)
             run = number - np.maximum.accumulate(np.where(broken, number, 0))
             follower[start : start + len(data)] = self.data[start + before]
-            strength[start : start + len(data)] = np.where(before > 0, np.log2(np.minimum(run, 62) + 2), 0)
+            strength[start : start + len(data)] = _SURE.take(run, mode="clip") * (before > 0)
         return follower, strength
 
 
@@ -196,7 +199,8 @@ def _count_contexts(code: ByteCode, texts: Iterable[bytes]) -> np.ndarray:
 def _missed(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss (natural logarithm) and the probability left for the wrong turn, from the logits of the right one."""
     odds = np.exp(-np.maximum(logits, np.float32(-16)))
-    return np.log1p(odds), odds / (1 + odds)
+    total = 1 + odds
+    return np.log(total), odds / total
 
 
 @dataclass
@@ -218,27 +222,28 @@ class MixingModel:
         trust = np.ones(len(texts), np.float32)
         for start, end in _stretches(side.sizes[0]):
             places, lengths = side.places(start, end)
+            sure = strength[places]
+            sets = np.repeat(np.arange(0, GATES * len(lengths), GATES), lengths) + (sure > 0) + (sure > 4)
+            # Between two updates the order is free, so bytes with the same set of weights come together.
+            order = np.argsort(sets.astype(np.min_scalar_type(GATES * len(lengths))), kind="stable")
+            places, sets = places[order], sets[order]
             found = self.code.decisions(side.data, places, follower[places])
-            reached = len(lengths)
-            ends = found.ends[np.cumsum(lengths) - 1]
-            decided = np.diff(ends, prepend=0)
+            last = np.flatnonzero(np.diff(sets, append=-1))
+            ends, sets = found.ends[last], sets[last]
+            decided, owner = np.diff(ends, prepend=0), sets // GATES
+            firsts = ends - decided
             signs = 2 * found.turns.astype(np.float32) - 1
-            inputs = [logits.take(slots, mode="clip") * signs for logits, slots in zip(self.logits, found.slots, strict=True)]
+            inputs = [logits.take(slots.astype(np.intp), mode="clip") * signs for logits, slots in zip(self.logits, found.slots, strict=True)]
             inputs.append(found.right * strength[places].take(found.byte, mode="clip"))
-            # The set of weights follows from whether the longest context is known, and whether the text repeats itself.
-            gates = np.repeat(np.arange(0, GATES * reached, GATES), decided)
-            gates += inputs[-2] != 0
-            gates += 2 * (inputs[-1] != 0)
-            mixed = np.zeros(len(gates), np.float32)
+            mixed = np.zeros(len(signs), np.float32)
             for own, x in zip(weights, inputs, strict=True):
-                mixed += own.take(gates, mode="clip") * x
-            lost, missed = _missed(mixed * np.repeat(trust[:reached], decided))
-            firsts, sets = ends - decided, GATES * reached
-            loss[:reached] += np.add.reduceat(lost, firsts)
-            pace = 1 / (np.bincount(gates, minlength=sets) + BRAKE)
+                mixed += np.repeat(own[sets], decided) * x
+            lost, missed = _missed(mixed * np.repeat(trust[owner], decided))
+            loss += np.bincount(owner, np.add.reduceat(lost, firsts), len(texts))
             for own, x in zip(weights, inputs, strict=True):
-                own[:sets] += np.bincount(gates, missed * x, sets) * pace
-            trust[:reached] = np.clip(trust[:reached] + np.add.reduceat(missed * mixed, firsts) / (4 * (decided + BRAKE)), 0.5, 2)
+                own[sets] += np.add.reduceat(missed * x, firsts) / (decided + BRAKE)
+            learned = np.bincount(owner, np.add.reduceat(missed * mixed, firsts), len(texts))
+            trust = np.clip(trust + learned / (4 * (np.bincount(owner, decided, len(texts)) + BRAKE)), 0.5, 2).astype(np.float32)
         bits = np.empty(len(texts))
         bits[side.order] = loss / np.log(2)
         return bits.tolist()
