@@ -270,10 +270,11 @@ def late_arrivals(files: DataFrame, rows: DataFrame, staged: DataFrame) -> DataF
 def snapshot_diff(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Sales added, removed or changed between consecutive valid exports.
 
-    Files are paired per source by (landed_at, file_id).  Every row is sent
-    to the pair where its file is the newer side and to the pair where it is
-    the older side; the per-time multisets of fingerprints are then compared
-    by counting, so no group's rows are ever collected.
+    Files are paired per source by (landed_at, file_id).  Only rows of paired
+    files are fingerprinted.  Their counts go to the pair where the file is the
+    newer side and to the pair where it is the older side; the per-time multisets
+    of fingerprints are then compared by counting, so no group's rows are ever
+    collected.
     """
     from pyspark.sql import Window
 
@@ -285,22 +286,21 @@ def snapshot_diff(files: DataFrame, rows: DataFrame) -> DataFrame:
 
     from tillroll.functions import clean_timestamps
 
-    typed = type_cells(rows, ["file_id", "sheet_row", "datetime"], with_hash=True)
+    sides = pairs.select("file_id", F.col("file_id").alias("_newer"), F.col("prev_file_id").alias("_older")).unionByName(
+        pairs.select(F.col("prev_file_id").alias("file_id"), F.col("file_id").alias("_newer"), F.col("prev_file_id").alias("_older"))
+    )
+    paired = rows.join(sides.select("file_id"), "file_id", "left_semi")
+    typed = type_cells(paired, ["file_id", "sheet_row", "datetime"], with_hash=True)
     keyed = typed.select(
         "file_id", "row_hash", clean_timestamps(F.col("datetime"), corrected=True).alias("t")
     ).where(F.col("t").isNotNull())
     per_time = keyed.groupBy("file_id", "t", "row_hash").agg(F.count(F.lit(1)).alias("n"))
-    newer = per_time.join(pairs, "file_id").select(
-        "file_id", "prev_file_id", "t", "row_hash", F.col("n").alias("n_new"), F.lit(0).cast("bigint").alias("n_old")
-    )
-    older = per_time.join(
-        pairs.select(F.col("prev_file_id").alias("file_id"), F.col("file_id").alias("_newer")), "file_id"
-    ).select(
-        F.col("_newer").alias("file_id"), F.col("file_id").alias("prev_file_id"), "t", "row_hash",
-        F.lit(0).cast("bigint").alias("n_new"), F.col("n").alias("n_old"),
-    )
-    per_hash = newer.unionByName(older).groupBy("file_id", "prev_file_id", "t", "row_hash").agg(
-        F.sum("n_new").alias("n_new"), F.sum("n_old").alias("n_old")
+    is_newer = F.col("file_id") == F.col("_newer")
+    per_hash = per_time.join(sides, "file_id").groupBy(
+        F.col("_newer").alias("file_id"), F.col("_older").alias("prev_file_id"), "t", "row_hash"
+    ).agg(
+        F.sum(F.when(is_newer, F.col("n")).otherwise(0)).alias("n_new"),
+        F.sum(F.when(is_newer, 0).otherwise(F.col("n"))).alias("n_old"),
     )
     per_t = per_hash.groupBy("file_id", "prev_file_id", "t").agg(
         F.sum("n_new").alias("n_new"),
