@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.test_corpus_operators import made_up_words
 from tillroll.llm.ball_tree import top_inner_products
 from tillroll.llm.bpe_automaton import MergeAutomaton
-from tillroll.llm.near_dedup import near_duplicates, shingle_set
+from tillroll.llm.near_dedup import followed_pairs, near_duplicates, shingle_set
 from tillroll.llm.site_lines import drop_site_lines, html_lines
 
 
@@ -84,3 +84,11 @@ def test_real_copies_stand_out_among_texts_that_share_a_passage(spark):
     found = {r.doc_id: r.component_id for r in near_duplicates(table).collect()}
     assert all(found[6_000 + i] == 5_000 + i for i in range(100))
     assert all(found[i] == i for i in range(1200))
+
+
+def test_only_documents_near_a_linked_one_are_followed(spark):
+    near = [(i, j) for i in range(10, 40) for j in range(10, 40) if i != j] + [(5, 2), (2, 5), (1, 2), (2, 1), (7, 3), (3, 7)]
+    partners = spark.createDataFrame([(1, 2), (2, 1), (3, 1), (8, 9), (9, 8)], "id long, partner long")
+    components = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)], "id long, component long")
+    found = followed_pairs(spark.createDataFrame([*near, (3, 8)], "id long, other long"), partners, components)
+    assert sorted(map(tuple, found.collect())) == [(1, 5), (1, 7), (3, 9)]

@@ -297,25 +297,15 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
         found = confirmed(known.filter("linkable").drop("linkable"))
         components = merged(components, found)
         links, tested, start = links.union(found.select("a", "b")), tested.union(known.select("a", "b")), start + trees
-    near = tested.union(tested.select("b", "a")).toDF("id", "other")
+    near = settled(tested.union(tested.select("b", "a")).toDF("id", "other"), "near")
     while True:
-        own, others = components.withColumnRenamed("component", "own"), components.toDF("other", "theirs")
-        near = settled(
-            near.join(own, "id", "left").join(others, "other", "left")
-            .filter("own IS NULL OR theirs IS NULL OR own <> theirs").select("id", "other"),
-            "near",
-        )
         ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
         degrees = ends.groupBy("id").count().withColumnRenamed("id", "other")
-        partners = ends.join(degrees, "other").groupBy("id").agg(
-            F.max_by("other", F.struct("count", "other")).alias("partner")
-        )
-        fresh = settled(
-            near.join(partners.withColumnRenamed("id", "other"), "other").filter("partner <> id")
-            .select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"),
-            "followed",
+        partners = settled(
+            ends.join(degrees, "other").groupBy("id").agg(F.max_by("other", F.struct("count", "other")).alias("partner")),
+            "partners",
         )
+        fresh = settled(followed_pairs(near, partners, components).join(tested, ["a", "b"], "left_anti"), "followed")
         if fresh.isEmpty():
             return components
         found = confirmed(plausible(fresh.withColumn("at", F.col("a"))).filter("linkable").drop("linkable"))
@@ -325,6 +315,21 @@ def linked_components(classes: DataFrame, texts: DataFrame, similarity: float) -
         components = merged(components, found)
 
 
+def followed_pairs(near: DataFrame, partners: DataFrame, components: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of a document and the partner of one that is ``near`` it.
+
+    ``near`` has rows ``(id, other)``, ``partners`` a row ``(id, partner)`` for every
+    linked document.  Where many documents share a passage, most near ones have no
+    links, and the first join drops those.  Pairs inside one component go too.
+    """
+    leads = partners.join(components, "id").toDF("other", "partner", "component")
+    pairs = near.join(leads, "other").filter("partner <> id").select("id", "component", "partner").distinct()
+    return (
+        pairs.join(components, ["id", "component"], "left_anti")
+        .select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+    )
+
+
 def merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """``components`` (rows ``(id, component)``) after joining the ends of ``links``."""
     if links.isEmpty():
@@ -369,7 +374,7 @@ def connected(links: DataFrame) -> DataFrame:
     smallest label to the neighbours and follows each label to its own label,
     which halves the length of the chains that are left.
     """
-    links = settled(links.repartitionByRange("at").select("a", "b").mapInArrow(_stars, "a long, b long"), "stars")
+    links = settled(links.repartitionByRange("at", "a", "b").select("a", "b").mapInArrow(_stars, "a long, b long"), "stars")
     edges = settled(links.union(links.select("b", "a")).toDF("id", "other").distinct(), "links")
     labels = settled(
         edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels"
