@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tillroll.llm.context_mixing import ORDERS, SLOT_BITS, ByteCode, MixingModel, SideBySide, _common_words
+from tillroll.llm.context_mixing import END, ORDERS, SLOT_BITS, ByteCode, MixingModel, SideBySide, _common_words, _count_contexts
 
 PASSAGE = b"quiet harbours seldom teach a captain anything new about storms. "
 
@@ -49,3 +49,12 @@ def test_common_words_are_no_more_than_asked_for(spark):
     assert {bytes(x[0]) for x in _common_words(counts, 2).collect()} == {b"a"}
     assert _common_words(counts, 0).count() == 0
     assert _common_words(counts.limit(0), 5).count() == 0
+
+
+def test_contexts_are_counted_once_however_the_texts_are_dealt():
+    texts = [PASSAGE, b"", 900 * PASSAGE, PASSAGE[::-1], 3 * PASSAGE]
+    code = ByteCode.built(np.ones(256))
+    counts = _count_contexts(code, texts)
+    assert (counts == sum(_count_contexts(code, [x]).astype(np.int64) for x in texts)).all()
+    decisions = sum(code.sizes[list(x) + [END]].sum() for x in texts)
+    assert counts.sum(axis=1).tolist() == [decisions] * len(ORDERS)

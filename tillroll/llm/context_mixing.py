@@ -36,6 +36,7 @@ SLOT_BITS = 20
 END = 255  # never part of UTF-8; ends each text and stands before it
 STEP = 32  # bytes between two updates of the weights, more once a text is long
 TOGETHER = 1 << 19  # bytes of the texts that are read side by side
+COUNTED = 1 << 15  # bytes whose contexts are counted at once, few enough for a processor's cache
 REPEATED = 6  # bytes that must stand earlier in a text for it to predict itself
 GATES = 3  # sets of weights: for text that repeats nothing, a little, or a long passage of its own
 START_WEIGHT = 0.4  # of each predictor, until a text has shown what suits it
@@ -89,8 +90,9 @@ class ByteCode:
         right = None
         if expected is not None:
             # Nodes have one depth each, so beyond the end of the expected byte's path none is equal.
+            # Steps at one node differ in the last bit, the turn.
             others = self.steps.take((self.starts[expected] - ends + sizes).take(byte, mode="clip") + number, mode="clip") ^ steps
-            right = _RIGHT.take(others, mode="clip")
+            right = np.subtract(others == 0, others == 1, dtype=np.float32)
         return Decisions(slots, steps & np.uint32(1), byte, ends, right)
 
 
@@ -107,7 +109,6 @@ class Decisions:
     right: np.ndarray | None
 
 
-_RIGHT = np.array([1, -1, 0], np.float32)  # for equal steps, for the other turn at one node, and for other nodes
 _SURE = np.log2(np.arange(2, 65)).astype(np.float32)  # by how many bytes in a row continued a repeat
 _BEFORE = bytes([END]) * REPEATED
 
@@ -162,11 +163,11 @@ class SideBySide:
         return follower, strength
 
 
-def _groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The texts in their order, in groups of about ``TOGETHER`` bytes; a longer text stands alone."""
+def _groups(texts: Iterable[bytes], most: int = TOGETHER) -> Iterator[list[bytes]]:
+    """The texts in their order, in groups of about ``most`` bytes; a longer text stands alone."""
     group, size = [], 0
     for text in texts:
-        if group and size + len(text) > TOGETHER:
+        if group and size + len(text) > most:
             yield group
             group, size = [], 0
         group.append(text)
@@ -187,12 +188,12 @@ def _stretches(longest: int) -> Iterator[tuple[int, int]]:
 def _count_contexts(code: ByteCode, texts: Iterable[bytes]) -> np.ndarray:
     """How often each slot saw each turn: ``[context length, slot * 2 + turn]``."""
     counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), np.uint32)
-    for group in _groups(texts):
+    for group in _groups(texts, COUNTED):
         side = SideBySide(group)
-        for start in range(0, side.sizes[0], TOGETHER):
-            found = code.decisions(side.data, side.places(start, start + TOGETHER)[0])
+        for start in range(0, side.sizes[0], COUNTED):
+            found = code.decisions(side.data, side.places(start, start + COUNTED)[0])
             for own, slots in zip(counts, found.slots, strict=True):
-                own += np.bincount(slots << np.uint32(1) | found.turns, minlength=len(own)).astype(np.uint32)
+                np.add.at(own, (slots << np.uint32(1) | found.turns).astype(np.intp), np.uint32(1))
     return counts
 
 
@@ -233,16 +234,20 @@ class MixingModel:
             decided, owner = np.diff(ends, prepend=0), sets // GATES
             firsts = ends - decided
             signs = 2 * found.turns.astype(np.float32) - 1
-            inputs = [logits.take(slots.astype(np.intp), mode="clip") * signs for logits, slots in zip(self.logits, found.slots, strict=True)]
-            inputs.append(found.right * strength[places].take(found.byte, mode="clip"))
+            inputs = [logits.take(slots.astype(np.intp), mode="clip") for logits, slots in zip(self.logits, found.slots, strict=True)]
             mixed = np.zeros(len(signs), np.float32)
-            for own, x in zip(weights, inputs, strict=True):
+            for own, x in zip(weights, inputs, strict=False):
                 mixed += np.repeat(own[sets], decided) * x
+            mixed *= signs
+            repeated = found.right * strength[places].take(found.byte, mode="clip")
+            mixed += np.repeat(weights[-1][sets], decided) * repeated
             lost, missed = _missed(mixed * np.repeat(trust[owner], decided))
             loss += np.bincount(owner, np.add.reduceat(lost, firsts), len(texts))
-            for own, x in zip(weights, inputs, strict=True):
-                own[sets] += np.add.reduceat(missed * x, firsts) / (decided + BRAKE)
             learned = np.bincount(owner, np.add.reduceat(missed * mixed, firsts), len(texts))
+            weights[-1][sets] += np.add.reduceat(missed * repeated, firsts) / (decided + BRAKE)
+            missed *= signs
+            for own, x in zip(weights, inputs, strict=False):
+                own[sets] += np.add.reduceat(missed * x, firsts) / (decided + BRAKE)
             trust = np.clip(trust + learned / (4 * (np.bincount(owner, decided, len(texts)) + BRAKE)), 0.5, 2).astype(np.float32)
         bits = np.empty(len(texts))
         bits[side.order] = loss / np.log(2)
@@ -372,12 +377,13 @@ def score_texts(
             bits = mixing.bits(texts)
             for text in texts:
                 own = text.split()
-                rare = Counter([x for x in own if x not in logs])
+                found = list(map(logs.get, own))
+                rare = Counter([x for x, log in zip(own, found, strict=True) if log is None])
                 words += rare
                 times += rare.values()
                 offsets.append(len(words))
                 n_tokens.append(len(own) + 1)
-                sums.append(sum([logs[x] for x in own if x in logs]))
+                sums.append(sum([log for log in found if log is not None] if rare else found))
                 sizes.append(len(text) + 1)
             pairs = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield batch.select(["row", "id", "held_out"]).append_column("n_tokens", pa.array(n_tokens, pa.int64())).append_column(
